@@ -1,0 +1,37 @@
+"""Size-checked broadcasting of small dimension tables."""
+
+from __future__ import annotations
+
+import weakref
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Organisation-derived tables (units, scopes, systems) hold at most one row
+# per unit, a few thousand in practice; above this bound the join is left to
+# AQE, which still broadcasts from runtime statistics when a side is small.
+DIMENSION_ROW_LIMIT = 200_000
+
+_SMALL: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def is_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, checked once per DataFrame.
+
+    ``limit(max_rows + 1).count()`` stops reading once the bound is passed.
+    """
+    if df not in _SMALL:
+        _SMALL[df] = df.limit(max_rows + 1).count() <= max_rows
+    return _SMALL[df]
+
+
+def bounded_broadcast(df: DataFrame, basis: DataFrame | None = None, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it is provably small, else ``df`` unchanged.
+
+    ``basis`` is a table with at least as many rows as ``df`` (for example the
+    unit table behind a unit lookup), so one check covers every table derived
+    from it.
+    """
+    if is_small(df if basis is None else basis, max_rows):
+        return F.broadcast(df)
+    return df
