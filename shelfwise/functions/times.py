@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,21 @@ def render_timestamp(ts: Column) -> Column:
     """Export time text: ``yyyy-MM-dd HH:mm:ss``, ``.fraction`` without trailing
     zeros when non-zero, then ``+00``. NULL stays NULL."""
     return F.concat(ts.cast("string"), F.lit("+00"))
+
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def ts_lit(moment: datetime) -> Column:
+    """An exact timestamp literal for any year.
+
+    ``lit(datetime)`` travels through ``java.sql.Timestamp``, whose calendar
+    is Julian before 1582, so a bound such as the year 1000 would move by
+    days. Epoch microseconds do not; the optimizer folds this into a constant,
+    so it still reaches Parquet filters.
+    """
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    delta = moment - _EPOCH
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))

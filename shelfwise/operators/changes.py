@@ -15,17 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.scope import in_scope
+from shelfwise.functions.times import ts_lit
 
 # A forced full load exports loans of the last three years only.
 FORCED_FULL_LOAN_YEARS = 3
 
 
 def _after(col: str, since: datetime) -> Column:
-    return F.col(col) > F.lit(since)
+    return F.col(col) > ts_lit(since)
 
 
 def _not_after(col: str, since: datetime) -> Column:
-    return F.col(col).isNull() | (F.col(col) <= F.lit(since))
+    return F.col(col).isNull() | (F.col(col) <= ts_lit(since))
 
 
 def live_volumes(volume: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def open_holds(hold: DataFrame, as_of: datetime) -> DataFrame:
     return hold.filter(
         F.col("cancel_time").isNull()
         & F.col("fulfillment_time").isNull()
-        & (F.col("expire_time").isNull() | (F.col("expire_time") > F.lit(as_of)))
+        & (F.col("expire_time").isNull() | (F.col("expire_time") > ts_lit(as_of)))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.times import in_year
+from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.changes import live_copies
 from shelfwise.operators.scope import branch_names
 
@@ -109,3 +110,36 @@ def item_dimensions(asset_copy: DataFrame, volume: DataFrame, org_unit: DataFram
         "id", "record", "circ_branch", "owning_branch", "prefix", "label", "suffix",
         "status", "location",
     )
+
+
+LOAN_COLUMNS = (
+    "id", "usr", "target_copy", "circ_lib", "xact_start", "due_date", "checkin_time",
+    "xact_finish", "renewal_remaining",
+)
+
+
+def _flag_missing(loans: DataFrame, column: str, targets: DataFrame, flag: str) -> DataFrame:
+    """Mark rows whose ``column`` is not an id of ``targets``.
+
+    The distinct referenced keys are reduced first (map-side, so a hot key
+    costs one row per task), the few that dangle are found by an anti join,
+    and only that set is joined back - broadcast when it is provably small,
+    a shuffle join otherwise.
+    """
+    keys = loans.select(column).filter(F.col(column).isNotNull()).distinct()
+    missing = keys.join(targets.select(F.col("id").alias(column)), column, "left_anti").withColumn(
+        flag, F.lit(True)
+    )
+    marked = loans.join(bounded_broadcast(missing), column, "left")
+    return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def clean_loan_feed(loan: DataFrame, asset_copy: DataFrame, patron: DataFrame) -> DataFrame:
+    """One row per loan id (replays removed, late rows kept) with quality flags:
+    ``dangling_copy``, ``dangling_patron`` (a NULL patron is not dangling) and
+    ``bad_checkin`` (checked in before it started). Flagged rows are kept."""
+    loans = distinct_loans(loan).select(*LOAN_COLUMNS)
+    flagged = _flag_missing(loans, "target_copy", asset_copy, "dangling_copy")
+    flagged = _flag_missing(flagged, "usr", patron, "dangling_patron")
+    bad = F.coalesce(F.col("checkin_time") < F.col("xact_start"), F.lit(False))
+    return flagged.select(*LOAN_COLUMNS, "dangling_copy", "dangling_patron", bad.alias("bad_checkin"))

@@ -62,29 +62,43 @@ def related_metarecords(metarecord: DataFrame) -> DataFrame:
     )
 
 
-def counted_holds(hold: DataFrame, org_unit: DataFrame, as_of: datetime, hold_type: str) -> DataFrame:
-    """Open holds of one type per (target, system_id), pickups without a system dropped."""
+def _open_hold_counts(hold: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+    """Open holds per (hold_type, target, system_id); pickups without a system dropped.
+
+    Hold ids are unique, so a plain count is a distinct count and combines
+    map-side even for the most requested target. All five demand terms read
+    this one aggregate, so the hold table is scanned and shuffled once.
+    """
     systems = bounded_broadcast(
         org_system(org_unit).filter(F.col("system_id").isNotNull()).select(
             F.col("id").alias("pickup_lib"), "system_id"
         ),
         basis=org_unit,
     )
-    holds = open_holds(hold, as_of).filter(F.col("hold_type") == hold_type).select(
-        "id", "target", "pickup_lib"
-    )
-    # Hold ids are unique, so a plain count is a distinct count and combines
-    # map-side even for the most requested target.
+    holds = open_holds(hold, as_of).select("hold_type", "target", "pickup_lib")
     return (
         holds.join(systems, "pickup_lib", "inner")
-        .groupBy("target", "system_id")
+        .groupBy("hold_type", "target", "system_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def _sum_to_bibs(counts: DataFrame, target_bibs: DataFrame) -> DataFrame:
+def counted_holds(hold: DataFrame, org_unit: DataFrame, as_of: datetime, hold_type: str) -> DataFrame:
+    """Open holds of one type per (target, system_id)."""
+    counts = _open_hold_counts(hold, org_unit, as_of)
+    return counts.filter(F.col("hold_type") == hold_type).select("target", "system_id", "n")
+
+
+def _only(pairs: DataFrame, bibs: DataFrame | None) -> DataFrame:
+    """Keep pairs whose bib is in ``bibs`` (all when ``bibs`` is None)."""
+    if bibs is None:
+        return pairs
+    return pairs.join(bibs.select(F.col("bibid").alias("__b")), F.col("bibid") == F.col("__b"), "left_semi")
+
+
+def _sum_to_bibs(counts: DataFrame, target_bibs: DataFrame, bibs: DataFrame | None = None) -> DataFrame:
     """Join per-target counts to distinct ``(target, bibid)`` pairs and sum per bib."""
-    joined = counts.join(target_bibs.distinct(), "target", "inner")
+    joined = counts.join(_only(target_bibs, bibs).distinct(), "target", "inner")
     return (
         joined.groupBy("bibid", "system_id")
         .agg(F.sum("n").alias("holds"))
@@ -92,11 +106,13 @@ def _sum_to_bibs(counts: DataFrame, target_bibs: DataFrame) -> DataFrame:
     )
 
 
-def metarecord_demand(hold: DataFrame, metarecord: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+def metarecord_demand(
+    hold: DataFrame, metarecord: DataFrame, org_unit: DataFrame, as_of: datetime, bibs: DataFrame | None = None
+) -> DataFrame:
     """Open ``M`` holds on any metarecord related to the bib's own metarecord."""
     counts = counted_holds(hold, org_unit, as_of, "M")
     members = metarecord_members(metarecord)
-    home = bib_metarecord(metarecord)
+    home = _only(bib_metarecord(metarecord), bibs)
     related = _related_by_metarecord(members, home)
     per_home = (
         counts.join(related, counts.target == related.related, "inner")
@@ -106,36 +122,46 @@ def metarecord_demand(hold: DataFrame, metarecord: DataFrame, org_unit: DataFram
     return home.join(per_home, home.metarecord == per_home.m0, "inner").select(*DEMAND_COLUMNS[:2], F.col("n").alias("holds"))
 
 
-def part_demand(hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+def part_demand(
+    hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime,
+    bibs: DataFrame | None = None,
+) -> DataFrame:
     """Open ``P`` holds on a part carried by a copy of the bib, once per hold."""
     counts = counted_holds(hold, org_unit, as_of, "P")
     parts = asset_copy.filter(F.col("part").isNotNull()).select("part", "call_number")
     vols = volume.select(F.col("id").alias("call_number"), F.col("record").alias("bibid"))
     pairs = parts.join(vols, "call_number", "inner").select(F.col("part").alias("target"), "bibid")
-    return _sum_to_bibs(counts, pairs)
+    return _sum_to_bibs(counts, pairs, bibs)
 
 
-def volume_demand(hold: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+def volume_demand(
+    hold: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime, bibs: DataFrame | None = None
+) -> DataFrame:
     """Open ``V`` holds on the bib's volumes (no copy is needed)."""
     counts = counted_holds(hold, org_unit, as_of, "V")
     pairs = volume.select(F.col("id").alias("target"), F.col("record").alias("bibid"))
-    return _sum_to_bibs(counts, pairs)
+    return _sum_to_bibs(counts, pairs, bibs)
 
 
-def title_demand(hold: DataFrame, bib: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+def title_demand(
+    hold: DataFrame, bib: DataFrame, org_unit: DataFrame, as_of: datetime, bibs: DataFrame | None = None
+) -> DataFrame:
     """Open ``T`` holds on the bib itself; targets that are not bibs count nowhere."""
     counts = counted_holds(hold, org_unit, as_of, "T")
     pairs = bib.select(F.col("id").alias("target"), F.col("id").alias("bibid"))
-    return _sum_to_bibs(counts, pairs)
+    return _sum_to_bibs(counts, pairs, bibs)
 
 
-def copy_demand(hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+def copy_demand(
+    hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime,
+    bibs: DataFrame | None = None,
+) -> DataFrame:
     """Open ``C`` holds on copies lying on the bib's volumes."""
     counts = counted_holds(hold, org_unit, as_of, "C")
     copies = asset_copy.select(F.col("id").alias("target"), "call_number")
     vols = volume.select(F.col("id").alias("call_number"), F.col("record").alias("bibid"))
     pairs = copies.join(vols, "call_number", "inner").select("target", "bibid")
-    return _sum_to_bibs(counts, pairs)
+    return _sum_to_bibs(counts, pairs, bibs)
 
 
 def hold_demand(
@@ -146,14 +172,20 @@ def hold_demand(
     asset_copy: DataFrame,
     org_unit: DataFrame,
     as_of: datetime,
+    bibs: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum of the five demands per (bibid, system_id); the five sets are disjoint."""
+    """Sum of the five demands per (bibid, system_id); the five sets are disjoint.
+
+    ``bibs(bibid)``, when given, limits the result to those bibs: the
+    target-to-bib pairs are narrowed before any join, so an extract of a few
+    holds does not compute demand for the whole catalogue.
+    """
     parts = [
-        metarecord_demand(hold, metarecord, org_unit, as_of),
-        part_demand(hold, asset_copy, volume, org_unit, as_of),
-        volume_demand(hold, volume, org_unit, as_of),
-        title_demand(hold, bib, org_unit, as_of),
-        copy_demand(hold, asset_copy, volume, org_unit, as_of),
+        metarecord_demand(hold, metarecord, org_unit, as_of, bibs),
+        part_demand(hold, asset_copy, volume, org_unit, as_of, bibs),
+        volume_demand(hold, volume, org_unit, as_of, bibs),
+        title_demand(hold, bib, org_unit, as_of, bibs),
+        copy_demand(hold, asset_copy, volume, org_unit, as_of, bibs),
     ]
     union = parts[0]
     for part in parts[1:]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwise.functions.times import in_year
+from shelfwise.functions.times import in_year, ts_lit
 from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.changes import live_copies
 from shelfwise.operators.holds import hold_demand
@@ -43,11 +43,11 @@ def overdue_loans(loan: DataFrame, as_of: datetime) -> DataFrame:
     out = loan.filter(
         F.col("checkin_time").isNull()
         & F.col("xact_finish").isNull()
-        & (F.col("due_date") < F.lit(as_of))
+        & (F.col("due_date") < ts_lit(as_of))
     ).dropDuplicates(["id"])
     return out.select(
         F.col("id").alias("loan_id"), "usr", "target_copy", "circ_lib", "due_date",
-        F.floor(_days_between(F.lit(as_of), F.col("due_date"))).cast("int").alias("days_overdue"),
+        F.floor(_days_between(ts_lit(as_of), F.col("due_date"))).cast("int").alias("days_overdue"),
     )
 
 
@@ -65,10 +65,10 @@ def dead_items(
         live_copies(asset_copy, volume, copy_columns=("circ_modifier", "create_date")),
         "owning_lib",
         scope,
-    ).filter(F.col("create_date") < F.lit(cutoff))
+    ).filter(F.col("create_date") < ts_lit(cutoff))
     last = loan.groupBy("target_copy").agg(F.max("xact_start").alias("last_start"))
     joined = copies.join(last, copies.id == last.target_copy, "left").filter(
-        F.col("last_start").isNull() | (F.col("last_start") <= F.lit(cutoff))
+        F.col("last_start").isNull() | (F.col("last_start") <= ts_lit(cutoff))
     )
     named = joined.join(branch_names(org_unit, "owning_lib", "owning_branch"), "owning_lib", "inner")
     return named.select(F.col("id").alias("copy_id"), "owning_branch", "circ_modifier", "last_start")

@@ -108,6 +108,7 @@ def org_scope(org_unit: DataFrame, names: str, descendants: bool = True) -> Data
             F.col("descendant").alias("id")
         )
         out = named.unionByName(below).distinct()
+    out = out.cache()
     memo[key] = out
     return out
 

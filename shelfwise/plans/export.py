@@ -16,8 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shelfwise.operators import changes
@@ -66,11 +65,13 @@ def _selected_count(t: Mapping[str, DataFrame], entity: str, scope: DataFrame, w
 
 
 def write_extract(df: DataFrame, entity: str, path: str, compress: bool) -> int:
-    """Write one extract and return its exact data-row count, observed during the write."""
-    seen = Observation(f"rows_{entity}")
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    sinks.write_tsv(counted, path, extracts.COLUMNS[entity], extracts.ORDER, compress=compress)
-    return int(seen.get["rows"])
+    """Write one extract and return its exact number of data rows.
+
+    The count is taken from the written text itself (lines minus the header),
+    so it is what the vendor receives even if a task was retried.
+    """
+    sinks.write_tsv(df, path, extracts.COLUMNS[entity], extracts.ORDER, compress=compress)
+    return sinks.read_tsv_lines(df.sparkSession, path).count() - 1
 
 
 def run_export(

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import call_number_label, clip_text, render_list
-from shelfwise.functions.times import render_timestamp
+from shelfwise.functions.times import render_timestamp, ts_lit
 from shelfwise.operators import catalog, changes, circulation, holds, patrons
 from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.catalog import AUTHOR_LENGTH, TITLE_LENGTH
 from shelfwise.operators.scope import branch_names, org_scope, org_system
 from shelfwise.plans.window import RunWindow
+from shelfwise.session import checkpoint_root
 
 ORDER = "__order"
 
@@ -57,6 +58,17 @@ def finish(df: DataFrame) -> DataFrame:
     return df.orderBy(ORDER).drop(ORDER)
 
 
+def pin(ids: DataFrame) -> DataFrame:
+    """Materialise a selection once in the shared checkpoint folder.
+
+    The enrichment joins refer to the selected ids several times; pinning
+    them computes the selection once, and a lost executor later re-reads the
+    written ids instead of re-running the selection.
+    """
+    checkpoint_root(ids.sparkSession)
+    return ids.checkpoint(eager=True)
+
+
 def _semi(df: DataFrame, key: str, ids: DataFrame, id_col: str = "id") -> DataFrame:
     return df.join(ids.select(F.col(id_col).alias("__k")), df[key] == F.col("__k"), "left_semi")
 
@@ -96,7 +108,7 @@ def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
 
 
 def bibs_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    ids = changes.changed_bibs(t["bib"], t["volume"], scope, w.since)
+    ids = pin(changes.changed_bibs(t["bib"], t["volume"], scope, w.since))
     return bibs_rows(t, ids)
 
 
@@ -144,14 +156,14 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
 
 
 def items_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    ids = changes.changed_items(t["asset_copy"], t["volume"], scope, w.since)
+    ids = pin(changes.changed_items(t["asset_copy"], t["volume"], scope, w.since))
     return items_rows(t, ids, w)
 
 
 def circs_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
     """Loans started after the loan bound on live copies owned in scope."""
     bound = changes.loan_cutoff(w.since, w.as_of, w.forced_full)
-    loans = changes.new_loan_rows(t["loan"], t["asset_copy"], t["volume"], scope, bound)
+    loans = pin(changes.new_loan_rows(t["loan"], t["asset_copy"], t["volume"], scope, bound))
     patrons_known = t["patron"].select(F.col("id").alias("__patron"))
     out = loans.join(branch_names(t["org_unit"], "circ_lib", "checkout_branch"), "circ_lib", "inner").join(
         patrons_known, F.col("usr") == F.col("__patron"), "left"
@@ -207,22 +219,23 @@ def patrons_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Da
 
 
 def patrons_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    ids = changes.changed_patrons(t["patron"], scope, w.since)
+    ids = pin(changes.changed_patrons(t["patron"], scope, w.since))
     return patrons_rows(t, ids, w)
 
 
 def holds_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
     """Open holds requested after ``since`` for pickup in scope, each with its
     bib and the open-hold demand for that bib in the pickup's system."""
-    ids = changes.new_holds(t["hold"], scope, w.since, w.as_of)
+    ids = pin(changes.new_holds(t["hold"], scope, w.since, w.as_of))
     selected = _semi(t["hold"], "id", ids)
-    found = holds.hold_bib(selected, t["asset_copy"], t["volume"], t["metarecord"])
+    found = pin(holds.hold_bib(selected, t["asset_copy"], t["volume"], t["metarecord"]))
     org = t["org_unit"]
     systems = bounded_broadcast(
         org_system(org).select(F.col("id").alias("pickup_lib"), "system_id"), basis=org
     )
+    wanted = found.select("bibid").filter(F.col("bibid").isNotNull()).distinct()
     demand = holds.hold_demand(
-        t["hold"], t["bib"], t["metarecord"], t["volume"], t["asset_copy"], org, w.as_of
+        t["hold"], t["bib"], t["metarecord"], t["volume"], t["asset_copy"], org, w.as_of, bibs=wanted
     )
     rows = (
         selected.select("id", "pickup_lib")
@@ -234,7 +247,7 @@ def holds_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) ->
     return rows.select(
         "bibid", "branch",
         F.coalesce(F.col("holds"), F.lit(0)).cast("bigint").alias("current_request_count"),
-        render_timestamp(F.lit(w.as_of)).alias("report_time"),
+        render_timestamp(ts_lit(w.as_of)).alias("report_time"),
         F.col("id").alias(ORDER),
     )
 

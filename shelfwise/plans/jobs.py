@@ -376,3 +376,11 @@ def hold_ratio_by_bib(spark: SparkSession, root: str) -> DataFrame:
     return reports.hold_ratio_by_bib(
         t["hold"], t["bib"], t["metarecord"], t["volume"], t["asset_copy"], t["org_unit"], W.as_of
     )
+
+
+def loan_feed_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned loan table (one row per loan, flags kept) and return it."""
+    t = _tables(spark, root)
+    path = f"{new_work_dir(spark, 'clean-loans')}/loan"
+    circulation.clean_loan_feed(t["loan"], t["asset_copy"], t["patron"]).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

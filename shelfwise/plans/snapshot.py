@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources import fs
 
 
-def upsert(snapshot: DataFrame, diff: DataFrame, key: str) -> DataFrame:
+def upsert(snapshot: DataFrame, diff: DataFrame, key: str | list[str]) -> DataFrame:
     """Snapshot rows without a diff row of the same key, plus every diff row.
 
-    One shuffle on ``key`` (or a broadcast of the diff's keys when small);
+    One shuffle on the key (or a broadcast of the diff's keys when small);
     the diff is assumed to hold one row per key, as extracts do.
     """
-    kept = snapshot.join(diff.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    kept = snapshot.join(diff.select(*keys), keys, "left_anti")
     return kept.unionByName(diff.select(*snapshot.columns))
 
 
@@ -43,6 +44,9 @@ class SnapshotTable:
         versions = self._versions()
         return versions[-1] if versions else 0
 
+    def exists(self) -> bool:
+        return self.current_version() > 0
+
     def read(self) -> DataFrame:
         version = self.current_version()
         if version == 0:
@@ -64,6 +68,6 @@ class SnapshotTable:
                     continue
         return out
 
-    def merge(self, diff: DataFrame, key: str) -> int:
+    def merge(self, diff: DataFrame, key: str | list[str]) -> int:
         """Write a new version: the current one with ``diff`` upserted on ``key``."""
         return self.write_version(upsert(self.read(), diff, key))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from shelfwise.operators.changes import FORCED_FULL_LOAN_YEARS
 from shelfwise.plans.window import BEGINNING_OF_TIME, OVERLAP
 from shelfwise.sources import fs
+from shelfwise.functions.times import ts_lit
 
 HISTORY_SCHEMA = T.StructType(
     [T.StructField("key", T.StringType(), False), T.StructField("last_run", T.TimestampType(), False)]
@@ -45,8 +46,8 @@ def plan_runs(history: DataFrame, requests: DataFrame, as_of: datetime) -> DataF
     latest = history.groupBy(F.col("key").alias("scope_key")).agg(F.max("last_run").alias("__last"))
     joined = requests.join(latest, "scope_key", "left")
     diff = F.col("__last").isNotNull() & ~F.col("forced_full")
-    since = F.when(diff, F.col("__last") - F.expr("INTERVAL 5 HOURS")).otherwise(F.lit(BEGINNING_OF_TIME))
-    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {FORCED_FULL_LOAN_YEARS} YEARS")
+    since = F.when(diff, F.col("__last") - F.expr("INTERVAL 5 HOURS")).otherwise(ts_lit(BEGINNING_OF_TIME))
+    cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {FORCED_FULL_LOAN_YEARS} YEARS")
     return joined.select(
         "scope_key",
         "forced_full",
