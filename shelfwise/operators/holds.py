@@ -7,11 +7,11 @@ the holds of one bib (the ``*_demand`` operators) follow different rules, so
 they are separate lookups.
 
 Demand counts a hold when it is open at ``as_of`` and its pickup library lies
-in a system; it ignores scope, ``since`` and deleted flags. Each demand is
-aggregated per (target, system) first - map-side, so a heavily requested
+in a system; it ignores scope, ``since`` and deleted flags. Open holds are
+aggregated per (type, target, system) first - map-side, so a heavily requested
 target reaches the shuffle as a few partial counts - and only those counts are
-joined out to bibs and summed. Each hold targets one row, and the target-to-bib
-pairs are made distinct, so the sums equal counts of distinct holds.
+joined to the distinct (type, target, bib) pairs and summed. Each hold has one
+type and one target, so the sums equal counts of distinct holds.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from shelfwise.operators.changes import open_holds
 from shelfwise.operators.scope import org_system
 
 DEMAND_COLUMNS = ("bibid", "system_id", "holds")
+HOLD_TYPES = ("M", "P", "V", "T", "C")
 
 
 def metarecord_members(metarecord: DataFrame) -> DataFrame:
@@ -83,12 +84,6 @@ def _open_hold_counts(hold: DataFrame, org_unit: DataFrame, as_of: datetime) ->
     )
 
 
-def counted_holds(hold: DataFrame, org_unit: DataFrame, as_of: datetime, hold_type: str) -> DataFrame:
-    """Open holds of one type per (target, system_id)."""
-    counts = _open_hold_counts(hold, org_unit, as_of)
-    return counts.filter(F.col("hold_type") == hold_type).select("target", "system_id", "n")
-
-
 def _only(pairs: DataFrame, bibs: DataFrame | None) -> DataFrame:
     """Keep pairs whose bib is in ``bibs`` (all when ``bibs`` is None)."""
     if bibs is None:
@@ -96,12 +91,66 @@ def _only(pairs: DataFrame, bibs: DataFrame | None) -> DataFrame:
     return pairs.join(bibs.select(F.col("bibid").alias("__b")), F.col("bibid") == F.col("__b"), "left_semi")
 
 
-def _sum_to_bibs(counts: DataFrame, target_bibs: DataFrame, bibs: DataFrame | None = None) -> DataFrame:
-    """Join per-target counts to distinct ``(target, bibid)`` pairs and sum per bib."""
-    joined = counts.join(_only(target_bibs, bibs).distinct(), "target", "inner")
+def demand_targets(
+    bib: DataFrame,
+    metarecord: DataFrame,
+    volume: DataFrame,
+    asset_copy: DataFrame,
+    hold_types: tuple[str, ...] = HOLD_TYPES,
+) -> DataFrame:
+    """Distinct ``(hold_type, target, bibid)``: which bibs a hold on a target counts for.
+
+    ``T``: the bib itself, if it exists. ``C``: the bib of the copy's volume.
+    ``V``: the volume's bib (no copy needed). ``P``: every bib with a copy
+    carrying the part. ``M``: every bib whose own metarecord shares a member
+    with the target metarecord. Deleted flags are ignored.
+    """
+    parts = []
+    if any(kind in hold_types for kind in "CPV"):
+        vols = volume.select(F.col("id").alias("call_number"), F.col("record").alias("bibid"))
+    if "C" in hold_types or "P" in hold_types:
+        on_copies = asset_copy.select("id", "call_number", "part").join(vols, "call_number", "inner")
+        if "C" in hold_types:
+            parts.append(on_copies.select(F.lit("C").alias("hold_type"), F.col("id").alias("target"), "bibid"))
+        if "P" in hold_types:
+            parts.append(
+                on_copies.filter(F.col("part").isNotNull())
+                .select(F.lit("P").alias("hold_type"), F.col("part").alias("target"), "bibid")
+                .distinct()
+            )
+    if "V" in hold_types:
+        parts.append(vols.select(F.lit("V").alias("hold_type"), F.col("call_number").alias("target"), "bibid"))
+    if "T" in hold_types:
+        parts.append(bib.select(F.lit("T").alias("hold_type"), F.col("id").alias("target"), F.col("id").alias("bibid")))
+    if "M" in hold_types:
+        parts.append(
+            related_metarecords(metarecord).select(
+                F.lit("M").alias("hold_type"), F.col("metarecord").alias("target"), "bibid"
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _demand(
+    hold: DataFrame,
+    bib: DataFrame,
+    metarecord: DataFrame,
+    volume: DataFrame,
+    asset_copy: DataFrame,
+    org_unit: DataFrame,
+    as_of: datetime,
+    hold_types: tuple[str, ...],
+    bibs: DataFrame | None,
+) -> DataFrame:
+    counts = _open_hold_counts(hold, org_unit, as_of).filter(F.col("hold_type").isin(*hold_types))
+    targets = _only(demand_targets(bib, metarecord, volume, asset_copy, hold_types), bibs)
     return (
-        joined.groupBy("bibid", "system_id")
-        .agg(F.sum("n").alias("holds"))
+        counts.join(targets, ["hold_type", "target"], "inner")
+        .groupBy("bibid", "system_id")
+        .agg(F.sum("n").cast("bigint").alias("holds"))
         .filter(F.col("holds") > 0)
     )
 
@@ -110,16 +159,7 @@ def metarecord_demand(
     hold: DataFrame, metarecord: DataFrame, org_unit: DataFrame, as_of: datetime, bibs: DataFrame | None = None
 ) -> DataFrame:
     """Open ``M`` holds on any metarecord related to the bib's own metarecord."""
-    counts = counted_holds(hold, org_unit, as_of, "M")
-    members = metarecord_members(metarecord)
-    home = _only(bib_metarecord(metarecord), bibs)
-    related = _related_by_metarecord(members, home)
-    per_home = (
-        counts.join(related, counts.target == related.related, "inner")
-        .groupBy("m0", "system_id")
-        .agg(F.sum("n").alias("n"))
-    )
-    return home.join(per_home, home.metarecord == per_home.m0, "inner").select(*DEMAND_COLUMNS[:2], F.col("n").alias("holds"))
+    return _demand(hold, None, metarecord, None, None, org_unit, as_of, ("M",), bibs)
 
 
 def part_demand(
@@ -127,29 +167,21 @@ def part_demand(
     bibs: DataFrame | None = None,
 ) -> DataFrame:
     """Open ``P`` holds on a part carried by a copy of the bib, once per hold."""
-    counts = counted_holds(hold, org_unit, as_of, "P")
-    parts = asset_copy.filter(F.col("part").isNotNull()).select("part", "call_number")
-    vols = volume.select(F.col("id").alias("call_number"), F.col("record").alias("bibid"))
-    pairs = parts.join(vols, "call_number", "inner").select(F.col("part").alias("target"), "bibid")
-    return _sum_to_bibs(counts, pairs, bibs)
+    return _demand(hold, None, None, volume, asset_copy, org_unit, as_of, ("P",), bibs)
 
 
 def volume_demand(
     hold: DataFrame, volume: DataFrame, org_unit: DataFrame, as_of: datetime, bibs: DataFrame | None = None
 ) -> DataFrame:
     """Open ``V`` holds on the bib's volumes (no copy is needed)."""
-    counts = counted_holds(hold, org_unit, as_of, "V")
-    pairs = volume.select(F.col("id").alias("target"), F.col("record").alias("bibid"))
-    return _sum_to_bibs(counts, pairs, bibs)
+    return _demand(hold, None, None, volume, None, org_unit, as_of, ("V",), bibs)
 
 
 def title_demand(
     hold: DataFrame, bib: DataFrame, org_unit: DataFrame, as_of: datetime, bibs: DataFrame | None = None
 ) -> DataFrame:
     """Open ``T`` holds on the bib itself; targets that are not bibs count nowhere."""
-    counts = counted_holds(hold, org_unit, as_of, "T")
-    pairs = bib.select(F.col("id").alias("target"), F.col("id").alias("bibid"))
-    return _sum_to_bibs(counts, pairs, bibs)
+    return _demand(hold, bib, None, None, None, org_unit, as_of, ("T",), bibs)
 
 
 def copy_demand(
@@ -157,11 +189,7 @@ def copy_demand(
     bibs: DataFrame | None = None,
 ) -> DataFrame:
     """Open ``C`` holds on copies lying on the bib's volumes."""
-    counts = counted_holds(hold, org_unit, as_of, "C")
-    copies = asset_copy.select(F.col("id").alias("target"), "call_number")
-    vols = volume.select(F.col("id").alias("call_number"), F.col("record").alias("bibid"))
-    pairs = copies.join(vols, "call_number", "inner").select("target", "bibid")
-    return _sum_to_bibs(counts, pairs, bibs)
+    return _demand(hold, None, None, volume, asset_copy, org_unit, as_of, ("C",), bibs)
 
 
 def hold_demand(
@@ -174,27 +202,16 @@ def hold_demand(
     as_of: datetime,
     bibs: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum of the five demands per (bibid, system_id); the five sets are disjoint.
-
-    ``bibs(bibid)``, when given, limits the result to those bibs: the
-    target-to-bib pairs are narrowed before any join, so an extract of a few
-    holds does not compute demand for the whole catalogue.
+    """Open-hold demand per (bibid, system_id): metarecord + part + volume +
+    title + copy demand. A hold has one type and one target, and the
+    target-to-bib pairs are distinct, so one join and one sum give the
+    distinct-hold count for all five at once.
+
+    ``bibs(bibid)``, when given, limits the result to those bibs: the pairs
+    are narrowed before the join, so an extract of a few holds does not
+    compute demand for the whole catalogue.
     """
-    parts = [
-        metarecord_demand(hold, metarecord, org_unit, as_of, bibs),
-        part_demand(hold, asset_copy, volume, org_unit, as_of, bibs),
-        volume_demand(hold, volume, org_unit, as_of, bibs),
-        title_demand(hold, bib, org_unit, as_of, bibs),
-        copy_demand(hold, asset_copy, volume, org_unit, as_of, bibs),
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return (
-        union.groupBy("bibid", "system_id")
-        .agg(F.sum("holds").cast("bigint").alias("holds"))
-        .filter(F.col("holds") > 0)
-    )
+    return _demand(hold, bib, metarecord, volume, asset_copy, org_unit, as_of, HOLD_TYPES, bibs)
 
 
 def hold_bib(hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, metarecord: DataFrame) -> DataFrame:

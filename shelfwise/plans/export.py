@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shelfwise.operators import changes
 from shelfwise.operators.scope import org_scope, scope_key
 from shelfwise.plans import extracts
 from shelfwise.plans.state import RunState
@@ -48,22 +47,6 @@ class ExportRequest:
     compress: bool = False
 
 
-def _selected_count(t: Mapping[str, DataFrame], entity: str, scope: DataFrame, w: RunWindow) -> int:
-    """How many ids the selector picked, before enrichment."""
-    if entity == "bibs":
-        ids = changes.changed_bibs(t["bib"], t["volume"], scope, w.since)
-    elif entity == "items":
-        ids = changes.changed_items(t["asset_copy"], t["volume"], scope, w.since)
-    elif entity == "circs":
-        bound = changes.loan_cutoff(w.since, w.as_of, w.forced_full)
-        ids = changes.new_loans(t["loan"], t["asset_copy"], t["volume"], scope, bound)
-    elif entity == "patrons":
-        ids = changes.changed_patrons(t["patron"], scope, w.since)
-    else:
-        ids = changes.new_holds(t["hold"], scope, w.since, w.as_of)
-    return ids.count()
-
-
 def write_extract(df: DataFrame, entity: str, path: str, compress: bool) -> int:
     """Write one extract and return its exact number of data rows.
 
@@ -101,8 +84,9 @@ def run_export(
     for entity in entities:
         folder = sinks.run_dir(out_root, request.prefix, job_type, entity, run_date)
         path = f"{folder}/seq={sinks.next_run_seq(spark, folder)}"
-        selected = _selected_count(t, entity, scope, w)
-        written = write_extract(extracts.extract(t, entity, w, scope), entity, path, request.compress)
+        picked = extracts.selection(t, entity, w, scope)
+        selected = picked.count()
+        written = write_extract(extracts.ENRICHERS[entity](t, picked, w), entity, path, request.compress)
         rows.append((entity, job_type, since, written, max(selected - written, 0), path))
         if after_write is not None:
             after_write(entity)

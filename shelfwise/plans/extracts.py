@@ -88,7 +88,7 @@ def _mined_text(bib: DataFrame, bibs: DataFrame) -> DataFrame:
     )
 
 
-def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
+def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow | None = None) -> DataFrame:
     """Catalogue rows for the bib ids in ``ids(id)``."""
     bibs = _semi(t["bib"], "id", ids).select(F.col("id").alias("bibid"), "attrs")
     summary = _semi(t["bib_summary"], "id", ids).select(
@@ -107,9 +107,8 @@ def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
     )
 
 
-def bibs_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    ids = pin(changes.changed_bibs(t["bib"], t["volume"], scope, w.since))
-    return bibs_rows(t, ids)
+def select_bibs(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
+    return changes.changed_bibs(t["bib"], t["volume"], scope, w.since)
 
 
 def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> DataFrame:
@@ -155,15 +154,19 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
     )
 
 
-def items_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    ids = pin(changes.changed_items(t["asset_copy"], t["volume"], scope, w.since))
-    return items_rows(t, ids, w)
+def select_items(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
+    return changes.changed_items(t["asset_copy"], t["volume"], scope, w.since)
 
 
-def circs_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    """Loans started after the loan bound on live copies owned in scope."""
+def select_circs(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
+    """Distinct loans started after the loan bound on live copies owned in scope,
+    with the copy's barcode and bib (the selection carries what it joined)."""
     bound = changes.loan_cutoff(w.since, w.as_of, w.forced_full)
-    loans = pin(changes.new_loan_rows(t["loan"], t["asset_copy"], t["volume"], scope, bound))
+    return changes.new_loan_rows(t["loan"], t["asset_copy"], t["volume"], scope, bound)
+
+
+def circs_rows(t: Mapping[str, DataFrame], loans: DataFrame, w: RunWindow) -> DataFrame:
+    """Circulation rows for selected loans; a loan whose lending unit is unknown yields no row."""
     patrons_known = t["patron"].select(F.col("id").alias("__patron"))
     out = loans.join(branch_names(t["org_unit"], "circ_lib", "checkout_branch"), "circ_lib", "inner").join(
         patrons_known, F.col("usr") == F.col("__patron"), "left"
@@ -218,15 +221,17 @@ def patrons_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Da
     )
 
 
-def patrons_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    ids = pin(changes.changed_patrons(t["patron"], scope, w.since))
-    return patrons_rows(t, ids, w)
+def select_patrons(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
+    return changes.changed_patrons(t["patron"], scope, w.since)
+
 
+def select_holds(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
+    return changes.new_holds(t["hold"], scope, w.since, w.as_of)
 
-def holds_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
-    """Open holds requested after ``since`` for pickup in scope, each with its
-    bib and the open-hold demand for that bib in the pickup's system."""
-    ids = pin(changes.new_holds(t["hold"], scope, w.since, w.as_of))
+
+def holds_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> DataFrame:
+    """Selected holds, each with its bib and the open-hold demand for that bib
+    in the pickup's system (0 when none); the branch is NULL if unknown."""
     selected = _semi(t["hold"], "id", ids)
     found = pin(holds.hold_bib(selected, t["asset_copy"], t["volume"], t["metarecord"]))
     org = t["org_unit"]
@@ -252,16 +257,29 @@ def holds_extract(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) ->
     )
 
 
-EXTRACTS = {
-    "bibs": bibs_extract,
-    "items": items_extract,
-    "circs": circs_extract,
-    "patrons": patrons_extract,
-    "holds": holds_extract,
+SELECTORS = {
+    "bibs": select_bibs,
+    "items": select_items,
+    "circs": select_circs,
+    "patrons": select_patrons,
+    "holds": select_holds,
+}
+
+ENRICHERS = {
+    "bibs": bibs_rows,
+    "items": items_rows,
+    "circs": circs_rows,
+    "patrons": patrons_rows,
+    "holds": holds_rows,
 }
 
 
+def selection(t: Mapping[str, DataFrame], entity: str, w: RunWindow, scope: DataFrame | None = None) -> DataFrame:
+    """The pinned selection of one extract: ids (loan rows for circs)."""
+    scope = org_scope(t["org_unit"], w.names, w.descendants) if scope is None else scope
+    return pin(SELECTORS[entity](t, scope, w))
+
+
 def extract(t: Mapping[str, DataFrame], entity: str, w: RunWindow, scope: DataFrame | None = None) -> DataFrame:
     """One extract with its ``__order`` key, for the run's scope and window."""
-    scope = org_scope(t["org_unit"], w.names, w.descendants) if scope is None else scope
-    return EXTRACTS[entity](t, scope, w)
+    return ENRICHERS[entity](t, selection(t, entity, w, scope), w)
