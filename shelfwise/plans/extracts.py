@@ -26,6 +26,9 @@ from shelfwise.session import checkpoint_root
 
 ORDER = "__order"
 
+# Largest selection broadcast to the tables it filters (8-byte keys: a few MB).
+SELECTION_BROADCAST_ROWS = 1_000_000
+
 BIBS_COLUMNS = ("id", "isbn", "upc", "mat_type", "title", "author", "publication_date", "publisher")
 ITEMS_COLUMNS = (
     "copyid", "barcode", "bibid", "isbn", "upc", "collection_code", "mat_type", "branch_location",
@@ -69,17 +72,32 @@ def pin(ids: DataFrame) -> DataFrame:
     return ids.checkpoint(eager=True)
 
 
-def _semi(df: DataFrame, key: str, ids: DataFrame, id_col: str = "id") -> DataFrame:
-    return df.join(ids.select(F.col(id_col).alias("__k")), df[key] == F.col("__k"), "left_semi")
+def restrict(
+    df: DataFrame, key: str, ids: DataFrame, id_col: str = "id", basis: DataFrame | None = None
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids``.
 
+    A nightly selection is small: once pinned it is counted (a cheap read of
+    the pinned files) and, when under the bound, broadcast, so the big side -
+    copies, loans, MARC records - is filtered while it is scanned instead of
+    being shuffled. A large selection (a full load) uses a shuffle join.
+    ``basis`` is the pinned selection a derived key set came from (never
+    smaller than it), so the check does not recompute the derived set.
+    """
+    keys = bounded_broadcast(
+        ids.select(F.col(id_col).alias("__k")), basis=ids if basis is None else basis,
+        max_rows=SELECTION_BROADCAST_ROWS,
+    )
+    return df.join(keys, df[key] == F.col("__k"), "left_semi")
 
-def _isbn_text(bib_field: DataFrame, bibs: DataFrame) -> DataFrame:
-    fields = _semi(bib_field, "record", bibs, "bibid")
+
+def _isbn_text(bib_field: DataFrame, bibs: DataFrame, basis: DataFrame) -> DataFrame:
+    fields = restrict(bib_field, "record", bibs, "bibid", basis)
     return catalog.bib_isbns(fields).select("bibid", F.col("text").alias("isbn"))
 
 
-def _mined_text(bib: DataFrame, bibs: DataFrame) -> DataFrame:
-    mined = catalog.mined_marc(_semi(bib, "id", bibs, "bibid"))
+def _mined_text(bib: DataFrame, bibs: DataFrame, basis: DataFrame) -> DataFrame:
+    mined = catalog.mined_marc(restrict(bib, "id", bibs, "bibid", basis))
     return mined.select(
         "bibid",
         render_list(F.col("upcs")).alias("upc"),
@@ -90,15 +108,15 @@ def _mined_text(bib: DataFrame, bibs: DataFrame) -> DataFrame:
 
 def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow | None = None) -> DataFrame:
     """Catalogue rows for the bib ids in ``ids(id)``."""
-    bibs = _semi(t["bib"], "id", ids).select(F.col("id").alias("bibid"), "attrs")
-    summary = _semi(t["bib_summary"], "id", ids).select(
+    bibs = restrict(t["bib"], "id", ids).select(F.col("id").alias("bibid"), "attrs")
+    summary = restrict(t["bib_summary"], "id", ids).select(
         F.col("id").alias("bibid"),
         clip_text("title", TITLE_LENGTH).alias("title"),
         clip_text("author", AUTHOR_LENGTH).alias("author"),
     )
     out = (
-        bibs.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
-        .join(_mined_text(t["bib"], bibs), "bibid", "left")
+        bibs.join(_isbn_text(t["bib_field"], bibs, ids), "bibid", "left")
+        .join(_mined_text(t["bib"], bibs, ids), "bibid", "left")
         .join(summary, "bibid", "left")
     )
     return out.select(
@@ -115,7 +133,7 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
     """Holdings rows for the copy ids in ``ids(id)``; a copy whose volume,
     owning unit or circulating unit cannot be found yields no row."""
     org = t["org_unit"]
-    copies = _semi(t["asset_copy"], "id", ids).select(
+    copies = restrict(t["asset_copy"], "id", ids).select(
         F.col("id").alias("copyid"), "barcode", "call_number", "circ_lib", "location", "status",
         "circ_modifier", "create_date",
     )
@@ -129,11 +147,11 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
         .join(branch_names(org, "owning_lib", "owning_branch"), "owning_lib", "inner")
     )
     bibs = base.select("bibid").distinct()
-    loans = _semi(t["loan"], "target_copy", ids)
+    loans = restrict(t["loan"], "target_copy", ids)
     stats = circulation.item_loan_stats(loans, w.as_of).withColumnRenamed("copy_id", "copyid")
     out = (
-        base.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
-        .join(_mined_text(t["bib"], bibs).select("bibid", "upc"), "bibid", "left")
+        base.join(_isbn_text(t["bib_field"], bibs, ids), "bibid", "left")
+        .join(_mined_text(t["bib"], bibs, ids).select("bibid", "upc"), "bibid", "left")
         .join(stats, "copyid", "left")
     )
     return out.select(
@@ -186,17 +204,17 @@ def patrons_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Da
     """Patron rows for the patron ids in ``ids(id)``; a patron whose home unit
     is unknown yields no row. Usage reads the whole loan and activity history
     of just these patrons."""
-    people = _semi(t["patron"], "id", ids).select(
+    people = restrict(t["patron"], "id", ids).select(
         F.col("id").alias("patronid"), "home_ou", "barred", "deleted", "active", "create_date",
         "expire_date",
     )
     homes = branch_names(t["org_unit"], "home_ou", "patron_branch")
-    loans = _semi(t["loan"], "usr", ids)
+    loans = restrict(t["loan"], "usr", ids)
     stats = circulation.patron_loan_stats(loans, w.as_of).withColumnRenamed("usr", "patronid")
-    activity = circulation.patron_last_activity(_semi(t["patron_activity"], "usr", ids)).withColumnRenamed(
+    activity = circulation.patron_last_activity(restrict(t["patron_activity"], "usr", ids)).withColumnRenamed(
         "usr", "patronid"
     )
-    address = patrons.latest_address(_semi(t["patron_address"], "usr", ids)).drop("id").withColumnRenamed(
+    address = patrons.latest_address(restrict(t["patron_address"], "usr", ids)).drop("id").withColumnRenamed(
         "usr", "patronid"
     )
     out = (
@@ -232,13 +250,16 @@ def select_holds(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) ->
 def holds_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> DataFrame:
     """Selected holds, each with its bib and the open-hold demand for that bib
     in the pickup's system (0 when none); the branch is NULL if unknown."""
-    selected = _semi(t["hold"], "id", ids)
+    selected = restrict(t["hold"], "id", ids)
     found = pin(holds.hold_bib(selected, t["asset_copy"], t["volume"], t["metarecord"]))
     org = t["org_unit"]
     systems = bounded_broadcast(
         org_system(org).select(F.col("id").alias("pickup_lib"), "system_id"), basis=org
     )
-    wanted = found.select("bibid").filter(F.col("bibid").isNotNull()).distinct()
+    wanted = bounded_broadcast(
+        found.select("bibid").filter(F.col("bibid").isNotNull()).distinct(),
+        basis=found, max_rows=SELECTION_BROADCAST_ROWS,
+    )
     demand = holds.hold_demand(
         t["hold"], t["bib"], t["metarecord"], t["volume"], t["asset_copy"], org, w.as_of, bibs=wanted
     )
