@@ -4,6 +4,8 @@ from shelfwise.sources.tables import (
     SCHEMAS,
     SOURCE_TABLES,
     SourceSchemaError,
+    load_jdbc_tables,
+    read_jdbc_table,
     Tables,
     load_tables,
     read_table,
@@ -15,6 +17,8 @@ __all__ = [
     "SCHEMAS",
     "SOURCE_TABLES",
     "SourceSchemaError",
+    "load_jdbc_tables",
+    "read_jdbc_table",
     "Tables",
     "load_tables",
     "read_table",

@@ -192,3 +192,61 @@ def source_report(tables: Tables, names: Iterable[str] | None = None) -> DataFra
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    relation: str,
+    properties: Mapping[str, str] | None = None,
+    partition: tuple[str, int, int, int] | None = None,
+) -> DataFrame:
+    """Read one source table from a database with its declared types.
+
+    ``relation`` is the database's table (or a parenthesised query);
+    ``partition`` is ``(column, lower, upper, partitions)``, which splits the
+    read into that many parallel range queries on a numeric column, as a
+    large table such as loans needs. The declared schema is passed as the
+    reader's custom schema, and the result is checked like a file source.
+    """
+    declared = SCHEMAS[name]
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", relation)
+        .option("customSchema", _ddl(declared))
+    )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition is not None:
+        column, lower, upper, parts = partition
+        reader = (
+            reader.option("partitionColumn", column)
+            .option("lowerBound", lower)
+            .option("upperBound", upper)
+            .option("numPartitions", parts)
+        )
+    df = reader.load()
+    check_schema(name, df.schema, declared)
+    return df.select(*[f.name for f in declared.fields])
+
+
+def load_jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    relations: Mapping[str, str],
+    properties: Mapping[str, str] | None = None,
+    partitions: Mapping[str, tuple[str, int, int, int]] | None = None,
+) -> Tables:
+    """Open source tables from a database; stage them with ``stage_snapshot``
+    before a run so that every extract reads one consistent copy."""
+    frames = {
+        name: read_jdbc_table(spark, url, name, relation, properties, (partitions or {}).get(name))
+        for name, relation in relations.items()
+    }
+    return Tables(spark, f"jdbc:{url}", frames)
