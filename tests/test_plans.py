@@ -26,11 +26,15 @@ def test_extract_plans_have_no_row_udf_or_cartesian_join(spark, data_dir, entity
 
 
 def test_change_filters_reach_the_parquet_scan(spark, data_dir):
-    df = jobs.changed_items(spark, os.path.join(data_dir, "sf0.01"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        df = jobs.changed_items(spark, os.path.join(data_dir, "sf0.01"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line for line in plan.splitlines() if "asset_copy.parquet" in line and "PushedFilters" in line]
     assert any("GreaterThan(edit_date," in line for line in pushed)
-    assert any("EqualTo(deleted,false)" in line for line in pushed)
+    assert any("Not(EqualTo(deleted,true))" in line for line in pushed)
 
 
 def test_loan_scan_reads_only_needed_columns(spark, data_dir):
