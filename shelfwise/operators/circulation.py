@@ -84,15 +84,13 @@ def loan_details(
         F.col("id").alias("copy_id"), "barcode", F.col("record").alias("bibid")
     )
     branches = branch_names(org_unit, "circ_lib", "circ_branch")
-    patrons = patron.select(F.col("id").alias("__patron")).distinct()
-    joined = (
-        loans.join(copies, loans.target_copy == copies.copy_id, "inner")
-        .join(branches, "circ_lib", "inner")
-        .join(patrons, F.col("usr") == F.col("__patron"), "left")
-    )
-    return joined.select(
+    joined = loans.join(copies, loans.target_copy == copies.copy_id, "inner").join(branches, "circ_lib", "inner")
+    # The patron lookup goes through the few patron ids that no longer exist,
+    # never through a join of every loan on usr (the in-house account is hot).
+    flagged = _flag_missing(joined, "usr", patron, "__gone")
+    return flagged.select(
         "loan_id", "copy_id", "barcode", "bibid", "circ_branch",
-        F.col("__patron").alias("patron_id"), "xact_start", "due_date", "checkin_time",
+        F.when(~F.col("__gone"), F.col("usr")).alias("patron_id"), "xact_start", "due_date", "checkin_time",
     )
 
 

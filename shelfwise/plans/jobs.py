@@ -293,13 +293,13 @@ def circs_forced_full(spark: SparkSession, root: str) -> DataFrame:
 def tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The nightly items extract as numbered text lines: header 0, rows from 1.
 
-    The lines are also written as a UTF-8 text extract under a new folder.
+    The lines are rendered once, pinned, written as a UTF-8 text extract
+    under a new folder, and numbered from the same pinned copy.
     """
     t = _tables(spark, root)
     items = extracts.extract(t, "items", W)
-    rows = sinks.tsv_rows(items, extracts.ITEMS_COLUMNS, extracts.ORDER)
-    out = new_work_dir(spark, "tsv")
-    sinks.write_tsv(items, f"{out}/items", extracts.ITEMS_COLUMNS, extracts.ORDER)
+    rows = extracts.pin(sinks.tsv_rows(items, extracts.ITEMS_COLUMNS, extracts.ORDER))
+    sinks.write_lines(rows, f"{new_work_dir(spark, 'tsv')}/items")
     header = rows.filter(F.col("__pos").isNull()).select(F.lit(0).cast("bigint").alias("line_no"), "line")
     body = ordering.number_rows(rows.filter(F.col("__pos").isNotNull()), "__pos", "line_no", start=1)
     return header.unionByName(body.select("line_no", "line"))

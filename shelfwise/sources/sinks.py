@@ -43,21 +43,24 @@ def tsv_rows(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_tsv(
-    df: DataFrame, path: str, columns: Sequence[str], order: str, compress: bool = False
-) -> None:
-    """Write header and rows as UTF-8 text under ``path``; never overwrites.
-
-    The rows are sorted by ``order`` (a range shuffle: each task sorts one key
-    range), so no task holds the whole extract.
-    """
-    lines = tsv_rows(df, columns, order).orderBy(F.col("__pos").asc_nulls_first()).select("line")
+def write_lines(rows: DataFrame, path: str, compress: bool = False) -> None:
+    """Write ``(__pos, line)`` rows as UTF-8 text in ``__pos`` order (header
+    first); never overwrites. The sort is a range shuffle: each task sorts one
+    key range, so no task holds the whole extract."""
+    lines = rows.orderBy(F.col("__pos").asc_nulls_first()).select("line")
     writer = lines.write.mode("errorifexists")
     if compress:
         writer = writer.option("compression", "gzip")
     writer.text(path)
 
 
+def write_tsv(
+    df: DataFrame, path: str, columns: Sequence[str], order: str, compress: bool = False
+) -> None:
+    """Write the header and one line per row of ``df``, ascending by ``order``."""
+    write_lines(tsv_rows(df, columns, order), path, compress)
+
+
 def next_run_seq(spark: SparkSession, run_dir: str) -> int:
     """The first unused ``seq=N`` under a run-date folder (1 when none exist)."""
     taken = []
