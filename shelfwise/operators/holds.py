@@ -25,7 +25,6 @@ from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.changes import open_holds
 from shelfwise.operators.scope import org_system
 
-DEMAND_COLUMNS = ("bibid", "system_id", "holds")
 HOLD_TYPES = ("M", "P", "V", "T", "C")
 
 

@@ -24,13 +24,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it already exists."""
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
