@@ -9,6 +9,12 @@ from pyspark.sql.window import Window
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def ordered(df: DataFrame, key: str) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``key``: partitions in key order,
+    each sorted, so written parts read back in ascending ``key``."""
+    return df.repartitionByRange(key).sortWithinPartitions(key)
+
+
 def page(df: DataFrame, key: str, limit: int = 500, offset: int = 0) -> DataFrame:
     """One page of ``df`` in ascending ``key`` order: skip ``offset``, keep ``limit``.
 

@@ -47,13 +47,14 @@ class ExportRequest:
     compress: bool = False
 
 
-def write_extract(df: DataFrame, entity: str, path: str, compress: bool) -> int:
+def write_extract(df: DataFrame, entity: str, path: str, compress: bool, selected: int | None = None) -> int:
     """Write one extract and return its exact number of data rows.
 
-    The count is taken from the written text itself (lines minus the header),
-    so it is what the vendor receives even if a task was retried.
+    ``selected`` (rows can only be fewer) lets a small extract go to a single
+    file. The count is taken from the written text itself (lines minus the
+    header), so it is what the vendor receives even if a task was retried.
     """
-    sinks.write_tsv(df, path, extracts.COLUMNS[entity], extracts.ORDER, compress=compress)
+    sinks.write_tsv(df, path, extracts.COLUMNS[entity], extracts.ORDER, compress=compress, expected_rows=selected)
     return sinks.read_tsv_lines(df.sparkSession, path).count() - 1
 
 
@@ -86,7 +87,8 @@ def run_export(
         path = f"{folder}/seq={sinks.next_run_seq(spark, folder)}"
         picked = extracts.selection(t, entity, w, scope)
         selected = picked.count()
-        written = write_extract(extracts.ENRICHERS[entity](t, picked, w), entity, path, request.compress)
+        enriched = extracts.ENRICHERS[entity](t, picked, w)
+        written = write_extract(enriched, entity, path, request.compress, selected)
         rows.append((entity, job_type, since, written, max(selected - written, 0), path))
         if after_write is not None:
             after_write(entity)

@@ -43,11 +43,24 @@ def tsv_rows(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_lines(rows: DataFrame, path: str, compress: bool = False) -> None:
+# Extracts up to this many rows are written as one sorted file (one task);
+# larger ones are range-sorted in parallel into ordered part files.
+SINGLE_FILE_ROWS = 2_000_000
+
+
+def write_lines(rows: DataFrame, path: str, compress: bool = False, expected_rows: int | None = None) -> None:
     """Write ``(__pos, line)`` rows as UTF-8 text in ``__pos`` order (header
-    first); never overwrites. The sort is a range shuffle: each task sorts one
-    key range, so no task holds the whole extract."""
-    lines = rows.orderBy(F.col("__pos").asc_nulls_first()).select("line")
+    first); never overwrites.
+
+    When ``expected_rows`` is known and small, everything goes to one task
+    and one file. Otherwise the sort is a range shuffle: each task sorts one
+    key range, so no task holds the whole extract.
+    """
+    order = F.col("__pos").asc_nulls_first()
+    if expected_rows is not None and expected_rows <= SINGLE_FILE_ROWS:
+        lines = rows.repartition(1).sortWithinPartitions(order).select("line")
+    else:
+        lines = rows.orderBy(order).select("line")
     writer = lines.write.mode("errorifexists")
     if compress:
         writer = writer.option("compression", "gzip")
@@ -55,10 +68,15 @@ def write_lines(rows: DataFrame, path: str, compress: bool = False) -> None:
 
 
 def write_tsv(
-    df: DataFrame, path: str, columns: Sequence[str], order: str, compress: bool = False
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    order: str,
+    compress: bool = False,
+    expected_rows: int | None = None,
 ) -> None:
     """Write the header and one line per row of ``df``, ascending by ``order``."""
-    write_lines(tsv_rows(df, columns, order), path, compress)
+    write_lines(tsv_rows(df, columns, order), path, compress, expected_rows)
 
 
 def next_run_seq(spark: SparkSession, run_dir: str) -> int:

@@ -138,3 +138,16 @@ def test_export_run_writes_counts_and_advances_state(spark, data_dir, scratch):
     second = {r["entity"]: r for r in run_export(t, request, state, out).collect()}
     assert second["items"]["job_type"] == "diff"
     assert second["items"]["since"] == datetime(2026, 11, 30, 19)
+
+
+def test_small_extract_goes_to_one_sorted_file(spark, scratch):
+    df = spark.range(0, 5000, 1, 6).select((4999 - F.col("id")).alias("k"), F.lit("v").alias("s"))
+    one = os.path.join(scratch, "one")
+    sinks.write_tsv(df, one, ["k", "s"], "k", expected_rows=5000)
+    parts = glob.glob(os.path.join(one, "part-*"))
+    assert len(parts) == 1
+    lines = _read_parts(one)
+    assert lines[0] == "k\ts" and lines[1:] == [f"{i}\tv" for i in range(5000)]
+    many = os.path.join(scratch, "many")
+    sinks.write_tsv(df, many, ["k", "s"], "k")
+    assert _read_parts(many) == lines
