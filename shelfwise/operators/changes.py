@@ -156,3 +156,38 @@ def new_holds(hold: DataFrame, scope: DataFrame, since: datetime, as_of: datetim
     """Ids of holds open at ``as_of``, requested after ``since``, picked up in scope."""
     recent = open_holds(hold, as_of).filter(_after("request_time", since))
     return in_scope(recent, "pickup_lib", scope).select("id")
+
+
+def deleted_items_since(
+    asset_copy: DataFrame, volume: DataFrame, scope: DataFrame, since: datetime
+) -> DataFrame:
+    """Copies owned in scope that left service since ``since``: the copy is
+    deleted and was edited after ``since``, or its volume is deleted and was
+    edited after ``since``. Diffs of live copies never carry these, so a
+    vendor needs them to drop items from its snapshot."""
+    vols = in_scope(volume, "owning_lib", scope).select(
+        F.col("id").alias("__vol"),
+        ((F.col("deleted") == F.lit(True)) & _after("edit_date", since)).alias("__vol_gone"),
+    )
+    copies = asset_copy.select(
+        "id", "call_number",
+        ((F.col("deleted") == F.lit(True)) & _after("edit_date", since)).alias("__copy_gone"),
+    )
+    joined = copies.join(vols, copies.call_number == vols["__vol"], "inner")
+    return joined.filter(F.col("__copy_gone") | F.col("__vol_gone")).select(
+        "id", F.when(F.col("__copy_gone"), F.lit("copy")).otherwise(F.lit("volume")).alias("reason")
+    )
+
+
+def closed_holds_since(hold: DataFrame, scope: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
+    """Holds picked up in scope that closed in ``(since, as_of]``: cancelled,
+    fulfilled, or expired. The first of these events names the reason."""
+    events = [("fulfilled", "fulfillment_time"), ("cancelled", "cancel_time"), ("expired", "expire_time")]
+    in_window = [(name, _after(col, since) & (F.col(col) <= ts_lit(as_of))) for name, col in events]
+    closed = hold.filter(in_window[0][1] | in_window[1][1] | in_window[2][1])
+    first = F.least(*[F.when(cond, F.col(col)) for (_, cond), (_, col) in zip(in_window, events)])
+    reason = F.when(F.col("__closed") == F.col("fulfillment_time"), "fulfilled").when(
+        F.col("__closed") == F.col("cancel_time"), "cancelled"
+    ).otherwise("expired")
+    out = in_scope(closed, "pickup_lib", scope).withColumn("__closed", first)
+    return out.select("id", F.col("__closed").alias("closed_time"), reason.alias("reason"))

@@ -384,3 +384,15 @@ def loan_feed_dedupe(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'clean-loans')}/loan"
     circulation.clean_loan_feed(t["loan"], t["asset_copy"], t["patron"]).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def deleted_items_since(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of the nightly scope taken out of service since the watermark."""
+    t = _tables(spark, root)
+    return changes.deleted_items_since(t["asset_copy"], t["volume"], _scope(t), W.since)
+
+
+def closed_holds_since(spark: SparkSession, root: str) -> DataFrame:
+    """Holds of the nightly scope closed since the watermark, with when and why."""
+    t = _tables(spark, root)
+    return changes.closed_holds_since(t["hold"], _scope(t), W.since, W.as_of)
