@@ -304,3 +304,23 @@ def selection(t: Mapping[str, DataFrame], entity: str, w: RunWindow, scope: Data
 def extract(t: Mapping[str, DataFrame], entity: str, w: RunWindow, scope: DataFrame | None = None) -> DataFrame:
     """One extract with its ``__order`` key, for the run's scope and window."""
     return ENRICHERS[entity](t, selection(t, entity, w, scope), w)
+
+
+def select_late_checkins(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) -> DataFrame:
+    """Distinct loans on live in-scope copies that started on or before
+    ``since`` and were checked in during ``(since, as_of]``: the check-ins a
+    diff selected by start time never re-exports."""
+    loans = t["loan"].filter(
+        (F.col("xact_start") <= ts_lit(w.since))
+        & (F.col("checkin_time") > ts_lit(w.since))
+        & (F.col("checkin_time") <= ts_lit(w.as_of))
+    )
+    copies = changes.scope_copies(t["asset_copy"], t["volume"], scope)
+    return loans.join(copies, loans.target_copy == copies.copy_id, "inner").dropDuplicates(["id"])
+
+
+def checkins_since(t: Mapping[str, DataFrame], w: RunWindow, scope: DataFrame | None = None) -> DataFrame:
+    """Late check-ins in the circulation extract's layout, with the loan id."""
+    scope = org_scope(t["org_unit"], w.names, w.descendants) if scope is None else scope
+    picked = pin(select_late_checkins(t, scope, w))
+    return circs_rows(t, picked, w).withColumn("loan_id", F.col(ORDER))

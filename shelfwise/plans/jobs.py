@@ -396,3 +396,9 @@ def closed_holds_since(spark: SparkSession, root: str) -> DataFrame:
     """Holds of the nightly scope closed since the watermark, with when and why."""
     t = _tables(spark, root)
     return changes.closed_holds_since(t["hold"], _scope(t), W.since, W.as_of)
+
+
+def checkins_since(spark: SparkSession, root: str) -> DataFrame:
+    """Loans of the nightly scope started before the watermark and checked in after it."""
+    rows = extracts.checkins_since(_tables(spark, root), W)
+    return rows.orderBy(extracts.ORDER).select("loan_id", *extracts.CIRCS_COLUMNS)

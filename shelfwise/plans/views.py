@@ -30,7 +30,7 @@ VIEW_JOBS = (
     "collection_turnover", "top_titles_per_system", "monthly_circulation_by_branch",
     "duplicate_barcodes", "dangling_references", "distinct_borrowers_per_bib_approx",
     "loan_duration_quantiles_approx", "active_patrons_monthly_approx", "hold_ratio_by_bib",
-    "deleted_items_since", "closed_holds_since",
+    "deleted_items_since", "closed_holds_since", "checkins_since",
 )
 
 
