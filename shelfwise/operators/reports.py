@@ -265,3 +265,27 @@ def hold_ratio_by_bib(
         "bibid", "system_id", "holds", copies_col.alias("copies"),
         F.when(copies_col > 0, F.col("holds") / copies_col).alias("ratio"),
     )
+
+
+def patron_usage_by_profile(loan: DataFrame, patron: DataFrame, org_unit: DataFrame) -> DataFrame:
+    """Loans and distinct borrowers per patron profile, home system and UTC month.
+
+    Loans are counted per (patron, month) before the patron join, so even
+    the in-house account reaches the join as one row per month. Loans without
+    a patron, or whose patron no longer exists, are left out; a home unit
+    without a system forms its own NULL group.
+    """
+    month = F.to_date(F.date_trunc("month", F.col("xact_start")))
+    per_usr = (
+        loan.filter(F.col("usr").isNotNull())
+        .select("usr", month.alias("month"), "id").distinct()
+        .groupBy("usr", "month").agg(F.count(F.lit(1)).alias("n"))
+    )
+    systems = bounded_broadcast(
+        org_system(org_unit).select(F.col("id").alias("home_ou"), "system_id"), basis=org_unit
+    )
+    people = patron.select(F.col("id").alias("usr"), "profile", "home_ou").join(systems, "home_ou", "left")
+    joined = per_usr.join(people, "usr", "inner")
+    return joined.groupBy("profile", "system_id", "month").agg(
+        F.sum("n").cast("bigint").alias("loans"), F.count(F.lit(1)).alias("patrons")
+    )

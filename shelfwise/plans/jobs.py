@@ -402,3 +402,8 @@ def checkins_since(spark: SparkSession, root: str) -> DataFrame:
     """Loans of the nightly scope started before the watermark and checked in after it."""
     rows = extracts.checkins_since(_tables(spark, root), W)
     return rows.orderBy(extracts.ORDER).select("loan_id", *extracts.CIRCS_COLUMNS)
+
+
+def patron_usage_by_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.patron_usage_by_profile(t["loan"], t["patron"], t["org_unit"])

@@ -31,6 +31,7 @@ VIEW_JOBS = (
     "duplicate_barcodes", "dangling_references", "distinct_borrowers_per_bib_approx",
     "loan_duration_quantiles_approx", "active_patrons_monthly_approx", "hold_ratio_by_bib",
     "deleted_items_since", "closed_holds_since", "checkins_since",
+    "patron_usage_by_profile",
 )
 
 
