@@ -171,3 +171,39 @@ def test_bibs_extract_matches_plain_python(spark, data_dir, folder):
                      brute.render(brute.publishers(root_el))]
         expect.append((i, isbn, mined[0], fmt, title, author, mined[1], mined[2]))
     assert spark_rows(jobs.bibs_extract(spark, root)) == expect
+
+
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 \t,.;:'[]()-&@#+/éèêëáàâäåçñóòôöøúùûüýÿłđıÉÅÑÖÜŁ"
+
+
+def test_heading_key_laws(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=60))
+    def check(texts):
+        variants = []
+        for text in texts:
+            variants.append((text, text))
+            variants.append((text, text.upper()))
+            variants.append((text, "  " + text.replace("'", "") + " \t"))
+            variants.append((text, "".join(brute.normalize(ch) or ch for ch in text)))
+        df = spark.createDataFrame(variants, "base string, variant string")
+        rows = df.select(
+            "base",
+            normalize_heading(F.col("base")).alias("k"),
+            normalize_heading(F.col("variant")).alias("kv"),
+            normalize_heading(normalize_heading(F.col("base"))).alias("kk"),
+        ).collect()
+        for row in rows:
+            assert row["kk"] == row["k"]
+            assert "  " not in row["k"] and row["k"] == row["k"].strip()
+            assert row["k"] == brute.normalize(row["base"])
+        by_base = {}
+        for row in rows:
+            by_base.setdefault(row["base"], set()).add(row["kv"])
+        for base, keys in by_base.items():
+            assert len(keys) == 1, (base, keys)
+
+    check()
