@@ -1,10 +1,12 @@
 """The five vendor extracts: bibs, items, circs, patrons and holds.
 
-Each extract first selects ids (``operators.changes``), then enriches only
-those: the selection is joined back before any MARC parsing, and per-key
-statistics read the whole history but only for the selected keys (a semi join
-on the small id set ahead of the aggregation). Rows carry the source id as
-``__order`` so the sink can write them ascending; ``finish`` drops it.
+Each extract is a selection (``select_*``, from ``operators.changes``) and an
+enrichment (``*_rows``). The selection is pinned once in the shared checkpoint
+folder (``pin``); the enrichment joins everything else to it with
+``restrict``, which broadcasts a small selection after counting it, so MARC is
+parsed only for selected bibs and per-key statistics read the whole history of
+just the selected keys without shuffling the big tables. Rows carry the source
+id as ``__order`` so the sink can write them ascending; ``finish`` drops it.
 Times are rendered as export text in UTC.
 """
 
