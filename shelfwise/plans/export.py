@@ -1,6 +1,7 @@
 """One scheduled export: five extracts since the watermark, a manifest, state.
 
-Order of work: resolve the scope and its state key; plan the run from state
+Order of work: optionally stage the sources as one snapshot; resolve the
+scope and its state key; plan the run from state
 (``diff`` from the last run minus the overlap, or ``full``); build and write
 each extract as tab-separated text under
 ``prefix/job_type/entity/run_date=YYYY-MM-DD/seq=N`` (a rerun on the same day
@@ -23,7 +24,7 @@ from shelfwise.operators.scope import org_scope, scope_key
 from shelfwise.plans import extracts
 from shelfwise.plans.state import RunState
 from shelfwise.plans.window import STATE_PREFIX, RunWindow
-from shelfwise.sources import sinks
+from shelfwise.sources import sinks, stage_snapshot
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -45,6 +46,7 @@ class ExportRequest:
     forced_full: bool = False
     prefix: str = STATE_PREFIX
     compress: bool = False
+    stage_sources: bool = False
 
 
 def write_extract(df: DataFrame, entity: str, path: str, compress: bool, selected: int | None = None) -> int:
@@ -73,6 +75,12 @@ def run_export(
     watermark moves.
     """
     spark = t["org_unit"].sparkSession
+    run_date = request.as_of.strftime("%Y-%m-%d")
+    if request.stage_sources:
+        # One consistent copy of every source for all five extracts (a live
+        # database changes while a run reads it).
+        folder = sinks.run_dir(out_root, request.prefix, "sources", "snapshot", run_date)
+        t = stage_snapshot(t, f"{folder}/seq={sinks.next_run_seq(spark, folder)}")
     scope = org_scope(t["org_unit"], request.names, request.descendants)
     key = scope_key(scope, request.prefix).first()["scope_key"]
     job_type, since = state.plan(key, request.as_of, request.forced_full)
@@ -80,7 +88,6 @@ def run_export(
         names=request.names, descendants=request.descendants, since=since, as_of=request.as_of,
         forced_full=request.forced_full, job_type=job_type,
     )
-    run_date = request.as_of.strftime("%Y-%m-%d")
     rows = []
     for entity in entities:
         folder = sinks.run_dir(out_root, request.prefix, job_type, entity, run_date)

@@ -151,3 +151,15 @@ def test_small_extract_goes_to_one_sorted_file(spark, scratch):
     many = os.path.join(scratch, "many")
     sinks.write_tsv(df, many, ["k", "s"], "k")
     assert _read_parts(many) == lines
+
+
+def test_export_from_staged_sources_matches(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    staged = ExportRequest(names=schedule.NIGHTLY_NAMES, descendants=True, as_of=schedule.RUN_TIME, stage_sources=True)
+    manifest = {r["entity"]: r["rows"] for r in run_export(t, staged, RunState(spark, os.path.join(scratch, "s1")), os.path.join(scratch, "o1")).collect()}
+    plain = ExportRequest(names=schedule.NIGHTLY_NAMES, descendants=True, as_of=schedule.RUN_TIME)
+    direct = {r["entity"]: r["rows"] for r in run_export(t, plain, RunState(spark, os.path.join(scratch, "s2")), os.path.join(scratch, "o2")).collect()}
+    assert manifest == direct
+    snap = glob.glob(os.path.join(scratch, "o1", "library", "sources", "snapshot", "run_date=*", "seq=1", "loan.parquet"))
+    assert len(snap) == 1
