@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shelfwise.operators.broadcast import bounded_broadcast
 
 _CLOSURE_SQL = """
-WITH RECURSIVE closure(ancestor, descendant, distance) AS (
+WITH RECURSIVE closure(ancestor, descendant, distance) MAX RECURSION LEVEL {levels} AS (
   SELECT id, id, 0 FROM {units}
   UNION ALL
   SELECT c.ancestor, u.id, c.distance + 1
   FROM closure c JOIN {units} u ON u.parent_ou = c.descendant
-  WHERE c.distance < (SELECT count(*) FROM {units})
+  WHERE u.id <> c.ancestor AND c.distance < (SELECT count(*) FROM {units})
 )
 SELECT ancestor, descendant, CAST(min(distance) AS INT) AS distance
 FROM closure
@@ -57,13 +57,19 @@ def resolve_orgs(org_unit: DataFrame, names: str) -> DataFrame:
 def org_closure(org_unit: DataFrame) -> DataFrame:
     """Every (ancestor, descendant, distance) pair, distance 0 for a unit itself.
 
-    A recursive query expands one level per step. Its depth is guarded by the
-    number of units, which no simple path can exceed, so cycles terminate.
+    A recursive query expands one level per step. Each unit has one parent,
+    so a downward walk can only come back to a unit by going round a cycle to
+    its own starting ancestor; stopping there ends every cycle after one lap,
+    and the number of steps is the depth of the tree. The unit count stays as
+    a second guard.
     """
     memo = _derived(org_unit)
     if "closure" not in memo:
         units = org_unit.select("id", "parent_ou")
-        memo["closure"] = org_unit.sparkSession.sql(_CLOSURE_SQL, units=units).cache()
+        # No path is longer than the number of units (one count of a small table).
+        levels = units.count() + 1
+        query = _CLOSURE_SQL.replace("{levels}", str(max(levels, 2)))
+        memo["closure"] = org_unit.sparkSession.sql(query, units=units).cache()
     return memo["closure"]
 
 

@@ -57,3 +57,12 @@ def test_scope_key_sorts_ids_as_text(spark):
     assert scope.scope_key(ids, "lib").first()["scope_key"] == "lib_1,10,2"
     empty = spark.createDataFrame([], "id int")
     assert scope.scope_key(empty, "lib").first()["scope_key"] == "lib_-1"
+
+
+def test_long_cycle_terminates_beyond_recursion_limit(spark):
+    # A made-up ring of 150 units, longer than Spark's default recursion limit of 100.
+    ring = [(i, (i % 150) + 1, f"R{i}") for i in range(1, 151)] + [(1000, None, "ROOT"), (1001, 1000, "LEAF")]
+    org = spark.createDataFrame(ring, "id int, parent_ou int, shortname string")
+    pairs = {(r["ancestor"], r["descendant"]): r["distance"] for r in scope.org_closure(org).collect()}
+    assert len(pairs) == 150 * 150 + 3
+    assert pairs[(2, 1)] == 1 and pairs[(1, 2)] == 149 and pairs[(1000, 1001)] == 1
