@@ -41,3 +41,11 @@ def test_views_answer_sql(spark, data_dir):
         "GROUP BY s.system_id"
     ).collect()
     assert rows and all(r["holds"] > 0 for r in rows)
+
+
+def test_database_custom_schema_round_trips(spark):
+    from shelfwise.sources.tables import SCHEMAS, _bare, _ddl
+
+    for name, schema in SCHEMAS.items():
+        parsed = spark.createDataFrame([], _ddl(schema)).schema
+        assert _bare(parsed) == _bare(schema), name
