@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -41,3 +42,11 @@ def test_loan_scan_reads_only_needed_columns(spark, data_dir):
     df = jobs.patron_loan_stats(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,usr:bigint,xact_start:timestamp>" in plan
+
+
+@pytest.mark.parametrize("entity", ["bibs", "items", "patrons"])
+def test_nightly_extracts_filter_big_tables_without_shuffle_joins(spark, data_dir, entity):
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    plan = _plan(extracts.finish(extracts.extract(t, entity, schedule.NIGHTLY)))
+    assert "SortMergeJoin" not in plan
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
