@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin letters with diacritics and the base letters they fold to, position by
-# position (Latin-1 Supplement and Latin Extended-A, lower case only, since the
-# text is lower-cased first).
-_ACCENTED = (
-    "àáâãäåāăą" "çćĉċč" "ďđ" "èéêëēĕėęě" "ĝğġģ" "ĥħ" "ìíîïĩīĭįı" "ĵ" "ķ" "ĺļľŀł"
-    "ñńņňŉ" "òóôõöøōŏő" "ŕŗř" "śŝşš" "ţťŧ" "ùúûüũūŭůűų" "ŵ" "ýÿŷ" "źżž"
-)
-_BASE = (
-    "aaaaaaaaa" "ccccc" "dd" "eeeeeeeee" "gggg" "hh" "iiiiiiiii" "j" "k" "lllll"
-    "nnnnn" "ooooooooo" "rrr" "ssss" "ttt" "uuuuuuuuuu" "w" "yyy" "zzz"
-)
-assert len(_ACCENTED) == len(_BASE)
+def _latin_letters() -> dict[str, str]:
+    """Small Latin letters with a mark, stroke or hook, and their base letters.
+
+    Unicode names them after the base letter, as in "LATIN SMALL LETTER H WITH
+    DOT BELOW". The ranges are Latin-1 to Extended-B and Extended Additional.
+    """
+    found = {"\u0131": "i", "\u0149": "n"}  # dotless i, and n after an apostrophe
+    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)):
+        named = re.fullmatch(r"LATIN SMALL LETTER ([A-Z]) WITH .+", unicodedata.name(chr(code), ""))
+        if named:
+            found[chr(code)] = named[1].lower()
+    return found
+
+
+_FOLDED = _latin_letters()
 
 
 def normalize_heading(col: Column | str) -> Column:
@@ -29,7 +35,7 @@ def normalize_heading(col: Column | str) -> Column:
     Applying it twice gives the same key.
     """
     c = F.lower(F.col(col) if isinstance(col, str) else col)
-    c = F.translate(c, _ACCENTED, _BASE)
+    c = F.translate(c, "".join(_FOLDED), "".join(_FOLDED.values()))
     c = F.regexp_replace(c, r"[\p{M}'\[\]]", "")
     c = F.regexp_replace(c, r"[^\p{L}\p{Nd}&@#+]+", " ")
     return F.trim(c)

@@ -180,14 +180,14 @@ def deleted_items_since(
 
 
 def closed_holds_since(hold: DataFrame, scope: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
-    """Holds picked up in scope that closed in ``(since, as_of]``: cancelled,
-    fulfilled, or expired. The first of these events names the reason."""
-    events = [("fulfilled", "fulfillment_time"), ("cancelled", "cancel_time"), ("expired", "expire_time")]
-    in_window = [(name, _after(col, since) & (F.col(col) <= ts_lit(as_of))) for name, col in events]
-    closed = hold.filter(in_window[0][1] | in_window[1][1] | in_window[2][1])
-    first = F.least(*[F.when(cond, F.col(col)) for (_, cond), (_, col) in zip(in_window, events)])
-    reason = F.when(F.col("__closed") == F.col("fulfillment_time"), "fulfilled").when(
-        F.col("__closed") == F.col("cancel_time"), "cancelled"
-    ).otherwise("expired")
-    out = in_scope(closed, "pickup_lib", scope).withColumn("__closed", first)
-    return out.select("id", F.col("__closed").alias("closed_time"), reason.alias("reason"))
+    """Holds picked up in scope that were open at ``since`` and closed by ``as_of``.
+
+    The first of being fulfilled, cancelled or expired closes a hold and names
+    the reason; what happens to it later changes nothing.
+    """
+    closed = F.least("fulfillment_time", "cancel_time", "expire_time")
+    reason = F.when(closed == F.col("fulfillment_time"), "fulfilled").when(closed == F.col("cancel_time"), "cancelled")
+    inside = (closed > ts_lit(since)) & (closed <= ts_lit(as_of))
+    return in_scope(hold.filter(inside), "pickup_lib", scope).select(
+        "id", closed.alias("closed_time"), reason.otherwise("expired").alias("reason")
+    )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.times import in_year
-from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.changes import live_copies
 from shelfwise.operators.scope import branch_names
 
@@ -128,7 +127,7 @@ def _flag_missing(loans: DataFrame, column: str, targets: DataFrame, flag: str)
     missing = keys.join(targets.select(F.col("id").alias(column)), column, "left_anti").withColumn(
         flag, F.lit(True)
     )
-    marked = loans.join(bounded_broadcast(missing), column, "left")
+    marked = loans.join(missing, column, "left")
     return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

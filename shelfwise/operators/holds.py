@@ -21,7 +21,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.changes import open_holds
 from shelfwise.operators.scope import org_system
 
@@ -69,11 +68,8 @@ def _open_hold_counts(hold: DataFrame, org_unit: DataFrame, as_of: datetime) ->
     map-side even for the most requested target. All five demand terms read
     this one aggregate, so the hold table is scanned and shuffled once.
     """
-    systems = bounded_broadcast(
-        org_system(org_unit).filter(F.col("system_id").isNotNull()).select(
-            F.col("id").alias("pickup_lib"), "system_id"
-        ),
-        basis=org_unit,
+    systems = org_system(org_unit).filter(F.col("system_id").isNotNull()).select(
+        F.col("id").alias("pickup_lib"), "system_id"
     )
     holds = open_holds(hold, as_of).select("hold_type", "target", "pickup_lib")
     return (

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions.times import in_year, ts_lit
-from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.changes import live_copies
 from shelfwise.operators.holds import hold_demand
 from shelfwise.operators.scope import branch_names, in_scope, org_system
@@ -87,11 +86,8 @@ def collection_turnover(asset_copy: DataFrame, volume: DataFrame, loan: DataFram
 
 
 def _unit_systems(org_unit: DataFrame, column: str) -> DataFrame:
-    return bounded_broadcast(
-        org_system(org_unit).filter(F.col("system_id").isNotNull()).select(
-            F.col("id").alias(column), "system_id"
-        ),
-        basis=org_unit,
+    return org_system(org_unit).filter(F.col("system_id").isNotNull()).select(
+        F.col("id").alias(column), "system_id"
     )
 
 
@@ -281,9 +277,7 @@ def patron_usage_by_profile(loan: DataFrame, patron: DataFrame, org_unit: DataFr
         .select("usr", month.alias("month"), "id").distinct()
         .groupBy("usr", "month").agg(F.count(F.lit(1)).alias("n"))
     )
-    systems = bounded_broadcast(
-        org_system(org_unit).select(F.col("id").alias("home_ou"), "system_id"), basis=org_unit
-    )
+    systems = org_system(org_unit).select(F.col("id").alias("home_ou"), "system_id")
     people = patron.select(F.col("id").alias("usr"), "profile", "home_ou").join(systems, "home_ou", "left")
     joined = per_usr.join(people, "usr", "inner")
     return joined.groupBy("profile", "system_id", "month").agg(

@@ -11,7 +11,7 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.broadcast import bounded_broadcast
+from shelfwise.session import written
 
 _CLOSURE_SQL = """
 WITH RECURSIVE closure(ancestor, descendant, distance) MAX RECURSION LEVEL {levels} AS (
@@ -22,13 +22,14 @@ WITH RECURSIVE closure(ancestor, descendant, distance) MAX RECURSION LEVEL {leve
   WHERE u.id <> c.ancestor AND c.distance < (SELECT count(*) FROM {units})
 )
 SELECT ancestor, descendant, CAST(min(distance) AS INT) AS distance
-FROM closure
+FROM (SELECT * FROM closure LIMIT ALL)
 GROUP BY ancestor, descendant
 """
 
 
-# Derived tree tables, computed once per unit table and cached: the tree is a
-# small dimension, and every extract and demand query consults it.
+# Derived tree tables, written once per unit table handle: every extract and
+# demand query of a run consults them. A new run opens the tables anew, so it
+# sees the tree as it is then.
 _DERIVED: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
@@ -69,7 +70,8 @@ def org_closure(org_unit: DataFrame) -> DataFrame:
         # No path is longer than the number of units (one count of a small table).
         levels = units.count() + 1
         query = _CLOSURE_SQL.replace("{levels}", str(max(levels, 2)))
-        memo["closure"] = org_unit.sparkSession.sql(query, units=units).cache()
+        memo["closure"] = org_unit.sparkSession.sql(query, units=units)
+        memo["closure"] = written(memo["closure"], "closure")
     return memo["closure"]
 
 
@@ -78,21 +80,22 @@ def org_system(org_unit: DataFrame, closure: DataFrame | None = None) -> DataFra
 
     NULL for the root and for units whose chain never reaches a root.
     """
-    memo = _derived(org_unit)
-    if closure is None and "system" in memo:
+    memo, from_tree = _derived(org_unit), closure is None
+    if from_tree and "system" in memo:
         return memo["system"]
-    closure = org_closure(org_unit) if closure is None else closure
+    closure = org_closure(org_unit) if from_tree else closure
     roots = org_unit.filter(F.col("parent_ou").isNull()).select(F.col("id").alias("root"))
     depth = (
-        closure.join(F.broadcast(roots), closure.ancestor == roots.root, "left_semi")
+        closure.join(roots, closure.ancestor == roots.root, "left_semi")
         .select(F.col("descendant").alias("unit"), F.col("distance").alias("depth"))
     )
     systems = depth.filter(F.col("depth") == 1).select(F.col("unit").alias("system_id"))
     links = closure.join(
-        F.broadcast(systems), closure.ancestor == systems.system_id, "inner"
+        systems, closure.ancestor == systems.system_id, "inner"
     ).select(F.col("descendant").alias("id"), "system_id")
-    systems_of = org_unit.select("id").join(links, "id", "left").cache()
-    memo["system"] = systems_of
+    systems_of = written(org_unit.select("id").join(links, "id", "left"), "systems")
+    if from_tree:
+        memo["system"] = systems_of
     return systems_of
 
 
@@ -110,11 +113,11 @@ def org_scope(org_unit: DataFrame, names: str, descendants: bool = True) -> Data
         out = named.distinct()
     else:
         closure = org_closure(org_unit)
-        below = closure.join(F.broadcast(named), closure.ancestor == named.id, "left_semi").select(
+        below = closure.join(named, closure.ancestor == named.id, "left_semi").select(
             F.col("descendant").alias("id")
         )
         out = named.unionByName(below).distinct()
-    out = out.cache()
+    out = written(out, "scope")
     memo[key] = out
     return out
 
@@ -131,14 +134,11 @@ def scope_key(scope: DataFrame, prefix: str) -> DataFrame:
 
 
 def in_scope(df: DataFrame, column: str, scope: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is a unit of ``scope`` (a broadcast semi join,
-    once the scope is checked to be small)."""
-    small = bounded_broadcast(scope.select(F.col("id").alias("__scope_id")), basis=scope)
-    return df.join(small, df[column] == small["__scope_id"], "left_semi")
+    """Rows of ``df`` whose ``column`` is a unit of ``scope``."""
+    units = scope.select(F.col("id").alias("__scope_id"))
+    return df.join(units, df[column] == units["__scope_id"], "left_semi")
 
 
 def branch_names(org_unit: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    """``(id_col, name_col)`` lookup of unit shortnames, size-checked for broadcast."""
-    return bounded_broadcast(
-        org_unit.select(F.col("id").alias(id_col), F.col("shortname").alias(name_col)), basis=org_unit
-    )
+    """``(id_col, name_col)`` lookup of unit shortnames."""
+    return org_unit.select(F.col("id").alias(id_col), F.col("shortname").alias(name_col))

@@ -49,14 +49,13 @@ class ExportRequest:
     stage_sources: bool = False
 
 
-def write_extract(df: DataFrame, entity: str, path: str, compress: bool, selected: int | None = None) -> int:
+def write_extract(df: DataFrame, entity: str, path: str, compress: bool) -> int:
     """Write one extract and return its exact number of data rows.
 
-    ``selected`` (rows can only be fewer) lets a small extract go to a single
-    file. The count is taken from the written text itself (lines minus the
+    The count is taken from the written text itself (lines minus the
     header), so it is what the vendor receives even if a task was retried.
     """
-    sinks.write_tsv(df, path, extracts.COLUMNS[entity], extracts.ORDER, compress=compress, expected_rows=selected)
+    sinks.write_tsv(df, path, extracts.COLUMNS[entity], extracts.ORDER, compress=compress)
     return sinks.read_tsv_lines(df.sparkSession, path).count() - 1
 
 
@@ -95,7 +94,7 @@ def run_export(
         picked = extracts.selection(t, entity, w, scope)
         selected = picked.count()
         enriched = extracts.ENRICHERS[entity](t, picked, w)
-        written = write_extract(enriched, entity, path, request.compress, selected)
+        written = write_extract(enriched, entity, path, request.compress)
         rows.append((entity, job_type, since, written, max(selected - written, 0), path))
         if after_write is not None:
             after_write(entity)

@@ -1,9 +1,9 @@
 """The five vendor extracts: bibs, items, circs, patrons and holds.
 
 Each extract is a selection (``select_*``, from ``operators.changes``) and an
-enrichment (``*_rows``). The selection is pinned once in the shared checkpoint
+enrichment (``*_rows``). The selection is written once to the shared checkpoint
 folder (``pin``); the enrichment joins everything else to it with
-``restrict``, which broadcasts a small selection after counting it, so MARC is
+``restrict``, so MARC is
 parsed only for selected bibs and per-key statistics read the whole history of
 just the selected keys without shuffling the big tables. Rows carry the source
 id as ``__order`` so the sink can write them ascending; ``finish`` drops it.
@@ -20,17 +20,13 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import call_number_label, clip_text, render_list
 from shelfwise.functions.times import render_timestamp, ts_lit
 from shelfwise.operators import catalog, changes, circulation, holds, patrons
-from shelfwise.operators.broadcast import bounded_broadcast
 from shelfwise.operators.catalog import AUTHOR_LENGTH, TITLE_LENGTH
 from shelfwise.operators.scope import branch_names, org_scope, org_system
 from shelfwise.plans.window import RunWindow
-from shelfwise.session import checkpoint_root
+from shelfwise.session import written
 
 ORDER = "__order"
 
-# Largest selection broadcast to the tables it filters (8-byte keys: a few MB).
-SELECTION_BROADCAST_ROWS = 1_000_000
-
 BIBS_COLUMNS = ("id", "isbn", "upc", "mat_type", "title", "author", "publication_date", "publisher")
 ITEMS_COLUMNS = (
     "copyid", "barcode", "bibid", "isbn", "upc", "collection_code", "mat_type", "branch_location",
@@ -64,42 +60,28 @@ def finish(df: DataFrame) -> DataFrame:
 
 
 def pin(ids: DataFrame) -> DataFrame:
-    """Materialise a selection once in the shared checkpoint folder.
+    """Write a selection once to shared storage.
 
-    The enrichment joins refer to the selected ids several times; pinning
-    them computes the selection once, and a lost executor later re-reads the
-    written ids instead of re-running the selection.
+    The enrichment joins refer to the selected ids several times. Read back,
+    the ids have a known size: Spark broadcasts a nightly selection, so copies,
+    loans and MARC records are filtered while they are scanned, and shuffles a
+    full load.
     """
-    checkpoint_root(ids.sparkSession)
-    return ids.checkpoint(eager=True)
-
+    return written(ids, "selection")
 
-def restrict(
-    df: DataFrame, key: str, ids: DataFrame, id_col: str = "id", basis: DataFrame | None = None
-) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``ids``.
 
-    A nightly selection is small: once pinned it is counted (a cheap read of
-    the pinned files) and, when under the bound, broadcast, so the big side -
-    copies, loans, MARC records - is filtered while it is scanned instead of
-    being shuffled. A large selection (a full load) uses a shuffle join.
-    ``basis`` is the pinned selection a derived key set came from (never
-    smaller than it), so the check does not recompute the derived set.
-    """
-    keys = bounded_broadcast(
-        ids.select(F.col(id_col).alias("__k")), basis=ids if basis is None else basis,
-        max_rows=SELECTION_BROADCAST_ROWS,
-    )
-    return df.join(keys, df[key] == F.col("__k"), "left_semi")
+def restrict(df: DataFrame, key: str, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids``."""
+    return df.join(ids.select(F.col(id_col).alias("__k")), df[key] == F.col("__k"), "left_semi")
 
 
-def _isbn_text(bib_field: DataFrame, bibs: DataFrame, basis: DataFrame) -> DataFrame:
-    fields = restrict(bib_field, "record", bibs, "bibid", basis)
+def _isbn_text(bib_field: DataFrame, bibs: DataFrame) -> DataFrame:
+    fields = restrict(bib_field, "record", bibs, "bibid")
     return catalog.bib_isbns(fields).select("bibid", F.col("text").alias("isbn"))
 
 
-def _mined_text(bib: DataFrame, bibs: DataFrame, basis: DataFrame) -> DataFrame:
-    mined = catalog.mined_marc(restrict(bib, "id", bibs, "bibid", basis))
+def _mined_text(bib: DataFrame, bibs: DataFrame) -> DataFrame:
+    mined = catalog.mined_marc(restrict(bib, "id", bibs, "bibid"))
     return mined.select(
         "bibid",
         render_list(F.col("upcs")).alias("upc"),
@@ -117,8 +99,8 @@ def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow | None =
         clip_text("author", AUTHOR_LENGTH).alias("author"),
     )
     out = (
-        bibs.join(_isbn_text(t["bib_field"], bibs, ids), "bibid", "left")
-        .join(_mined_text(t["bib"], bibs, ids), "bibid", "left")
+        bibs.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
+        .join(_mined_text(t["bib"], bibs), "bibid", "left")
         .join(summary, "bibid", "left")
     )
     return out.select(
@@ -148,12 +130,12 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
         .join(branch_names(org, "circ_lib", "branch_location"), "circ_lib", "inner")
         .join(branch_names(org, "owning_lib", "owning_branch"), "owning_lib", "inner")
     )
-    bibs = base.select("bibid").distinct()
+    bibs = pin(base.select("bibid").distinct())
     loans = restrict(t["loan"], "target_copy", ids)
     stats = circulation.item_loan_stats(loans, w.as_of).withColumnRenamed("copy_id", "copyid")
     out = (
-        base.join(_isbn_text(t["bib_field"], bibs, ids), "bibid", "left")
-        .join(_mined_text(t["bib"], bibs, ids).select("bibid", "upc"), "bibid", "left")
+        base.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
+        .join(_mined_text(t["bib"], bibs).select("bibid", "upc"), "bibid", "left")
         .join(stats, "copyid", "left")
     )
     return out.select(
@@ -255,13 +237,8 @@ def holds_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
     selected = restrict(t["hold"], "id", ids)
     found = pin(holds.hold_bib(selected, t["asset_copy"], t["volume"], t["metarecord"]))
     org = t["org_unit"]
-    systems = bounded_broadcast(
-        org_system(org).select(F.col("id").alias("pickup_lib"), "system_id"), basis=org
-    )
-    wanted = bounded_broadcast(
-        found.select("bibid").filter(F.col("bibid").isNotNull()).distinct(),
-        basis=found, max_rows=SELECTION_BROADCAST_ROWS,
-    )
+    systems = org_system(org).select(F.col("id").alias("pickup_lib"), "system_id")
+    wanted = pin(found.select("bibid").filter(F.col("bibid").isNotNull()).distinct())
     demand = holds.hold_demand(
         t["hold"], t["bib"], t["metarecord"], t["volume"], t["asset_copy"], org, w.as_of, bibs=wanted
     )

@@ -27,7 +27,7 @@ W = schedule.NIGHTLY
 
 def _tables(spark: SparkSession, root: str) -> Tables:
     pin_utc(spark)
-    return Tables.shared(spark, root)
+    return Tables(spark, root)
 
 
 def _scope(t: Tables, w: RunWindow = W) -> DataFrame:

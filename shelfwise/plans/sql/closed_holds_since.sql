@@ -11,13 +11,9 @@ scope AS (
   WHERE ancestor IN (SELECT id FROM org_unit WHERE lower(shortname) IN ('lake', 'pines-oak'))
 ),
 w AS (
-  SELECT id,
-    CASE WHEN fulfillment_time > TIMESTAMPTZ '2026-11-19 19:00:00+00' AND fulfillment_time <= TIMESTAMPTZ '2026-12-01 00:00:00+00' THEN fulfillment_time END AS f,
-    CASE WHEN cancel_time > TIMESTAMPTZ '2026-11-19 19:00:00+00' AND cancel_time <= TIMESTAMPTZ '2026-12-01 00:00:00+00' THEN cancel_time END AS c,
-    CASE WHEN expire_time > TIMESTAMPTZ '2026-11-19 19:00:00+00' AND expire_time <= TIMESTAMPTZ '2026-12-01 00:00:00+00' THEN expire_time END AS e,
-    fulfillment_time, cancel_time
+  SELECT id, least(fulfillment_time, cancel_time, expire_time) AS closed_time, fulfillment_time, cancel_time
   FROM hold WHERE pickup_lib IN (SELECT id FROM scope)
 )
-SELECT id, least(f, c, e) AS closed_time,
-  CASE WHEN least(f, c, e) = fulfillment_time THEN 'fulfilled' WHEN least(f, c, e) = cancel_time THEN 'cancelled' ELSE 'expired' END AS reason
-FROM w WHERE coalesce(f, c, e) IS NOT NULL
+SELECT id, closed_time,
+  CASE WHEN closed_time = fulfillment_time THEN 'fulfilled' WHEN closed_time = cancel_time THEN 'cancelled' ELSE 'expired' END AS reason
+FROM w WHERE closed_time > TIMESTAMPTZ '2026-11-19 19:00:00+00' AND closed_time <= TIMESTAMPTZ '2026-12-01 00:00:00+00'

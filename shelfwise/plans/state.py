@@ -10,7 +10,7 @@ same rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from shelfwise.plans.window import BEGINNING_OF_TIME, OVERLAP
 from shelfwise.sources import fs
 from shelfwise.functions.times import ts_lit
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 HISTORY_SCHEMA = T.StructType(
     [T.StructField("key", T.StringType(), False), T.StructField("last_run", T.TimestampType(), False)]
 )
@@ -74,15 +76,14 @@ class RunState:
         row = (
             self.history()
             .filter(F.col("key") == key)
-            .agg(F.max("last_run").alias("last"))
+            .agg(F.unix_micros(F.max("last_run")).alias("last"))
             .first()
         )
         last = row["last"] if row else None
         if forced_full or last is None:
             return "full", BEGINNING_OF_TIME
-        if last.tzinfo is None:
-            last = last.replace(tzinfo=as_of.tzinfo)
-        return "diff", last - OVERLAP
+        # A number, because a collected timestamp is shown in the driver's own time zone.
+        return "diff", EPOCH + timedelta(microseconds=last) - OVERLAP
 
     def commit(self, key: str, as_of: datetime) -> None:
         """Append ``(key, as_of)``; call only after every write of the run succeeded."""

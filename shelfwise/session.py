@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Times are compared and rendered in UTC, and
 # AQE re-plans joins and shuffle sizes from runtime statistics.
@@ -77,3 +77,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written as Parquet to shared storage and read back.
+
+    A lost executor re-reads the files, and Spark knows their real size when it
+    chooses a join.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

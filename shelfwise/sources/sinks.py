@@ -43,25 +43,18 @@ def tsv_rows(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     return header.unionByName(body)
 
 
-# Extracts up to this many rows are written as one sorted file (one task);
-# larger ones are range-sorted in parallel into ordered part files.
-SINGLE_FILE_ROWS = 2_000_000
-
-
-def write_lines(rows: DataFrame, path: str, compress: bool = False, expected_rows: int | None = None) -> None:
+def write_lines(rows: DataFrame, path: str, compress: bool = False, files: int | None = None) -> None:
     """Write ``(__pos, line)`` rows as UTF-8 text in ``__pos`` order (header
     first); never overwrites.
 
-    When ``expected_rows`` is known and small, everything goes to one task
-    and one file. Otherwise the sort is a range shuffle: each task sorts one
-    key range, so no task holds the whole extract.
+    The sort is a range shuffle: each task sorts one key range into one part
+    file, and the files' names follow the order. ``files`` asks for at most so
+    many files, for a receiver that wants few of them; by default Spark
+    chooses their number by size.
     """
     order = F.col("__pos").asc_nulls_first()
-    if expected_rows is not None and expected_rows <= SINGLE_FILE_ROWS:
-        lines = rows.repartition(1).sortWithinPartitions(order).select("line")
-    else:
-        lines = rows.orderBy(order).select("line")
-    writer = lines.write.mode("errorifexists")
+    ranged = rows.repartitionByRange(files, order).sortWithinPartitions(order) if files else rows.orderBy(order)
+    writer = ranged.select("line").write.mode("errorifexists")
     if compress:
         writer = writer.option("compression", "gzip")
     writer.text(path)
@@ -73,10 +66,10 @@ def write_tsv(
     columns: Sequence[str],
     order: str,
     compress: bool = False,
-    expected_rows: int | None = None,
+    files: int | None = None,
 ) -> None:
     """Write the header and one line per row of ``df``, ascending by ``order``."""
-    write_lines(tsv_rows(df, columns, order), path, compress, expected_rows)
+    write_lines(tsv_rows(df, columns, order), path, compress, files)
 
 
 def next_run_seq(spark: SparkSession, run_dir: str) -> int:

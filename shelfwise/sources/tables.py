@@ -8,7 +8,6 @@ one folder so that every extract of a run reads the same data.
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,20 +114,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables(Mapping[str, DataFrame]):
     """Lazily read source tables of one folder, each read at most once.
 
-    ``Tables.shared(spark, root)`` returns one instance per session and folder,
-    so jobs run in one session share reads and the derived lookups cached on
-    them (the organisation tree).
+    One instance serves one run: the lookups derived from its tables (the
+    organisation tree) are computed once for it. A new run makes a new instance,
+    which lists the files anew.
     """
 
-    _shared: "weakref.WeakKeyDictionary[SparkSession, dict[str, Tables]]" = weakref.WeakKeyDictionary()
-
-    @classmethod
-    def shared(cls, spark: SparkSession, root: str) -> "Tables":
-        per_session = cls._shared.setdefault(spark, {})
-        if root not in per_session:
-            per_session[root] = cls(spark, root)
-        return per_session[root]
-
     def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root

@@ -11,7 +11,8 @@ spread over the shuffle partitions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,20 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def computed_once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep a micro-batch while ``apply`` uses it, so stateful steps run once per batch."""
+
+    @wraps(apply)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def read_stream(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of one source table's arriving files, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -118,6 +133,7 @@ def start_daily_loans(spark: SparkSession, source: str, table: str, checkpoint:
     counts = daily_loan_counts(read_stream(spark, "loan", source))
     store = SnapshotTable(spark, table)
 
+    @computed_once
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.exists():
             store.merge(batch, ["circ_lib", "loan_day"])
@@ -143,6 +159,7 @@ def start_last_seen(spark: SparkSession, source: str, table: str, checkpoint: st
     events = read_stream(spark, "patron_activity", source)
     store = SnapshotTable(spark, table)
 
+    @computed_once
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("usr").agg(F.max("event_time").alias("last_active"))
         if store.exists():

@@ -143,7 +143,7 @@ def test_export_run_writes_counts_and_advances_state(spark, data_dir, scratch):
 def test_small_extract_goes_to_one_sorted_file(spark, scratch):
     df = spark.range(0, 5000, 1, 6).select((4999 - F.col("id")).alias("k"), F.lit("v").alias("s"))
     one = os.path.join(scratch, "one")
-    sinks.write_tsv(df, one, ["k", "s"], "k", expected_rows=5000)
+    sinks.write_tsv(df, one, ["k", "s"], "k", files=1)
     parts = glob.glob(os.path.join(one, "part-*"))
     assert len(parts) == 1
     lines = _read_parts(one)
