@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.scope import in_scope
 from shelfwise.functions.times import ts_lit
+from shelfwise.session import written
 
 # A forced full load exports loans of the last three years only.
 FORCED_FULL_LOAN_YEARS = 3
@@ -139,6 +140,23 @@ def new_loan_rows(
     return joined.dropDuplicates(["id"])
 
 
+def changed_loan_rows(
+    loan: DataFrame, loan_change: DataFrame, asset_copy: DataFrame, volume: DataFrame, scope: DataFrame, since: datetime
+) -> DataFrame:
+    """Like ``new_loan_rows``, with the loans that the log shows changed after
+    ``since`` too, and ``changes``, the kinds of change logged since then.
+
+    The log since the watermark is reduced to one row per loan and written, so
+    that Spark broadcasts a night's changes instead of shuffling all loans.
+    """
+    log = loan_change.filter(_after("change_time", since)).groupBy(F.col("loan").alias("id"))
+    log = written(log.agg(F.sort_array(F.collect_set("change")).alias("changes")), "changed-loans")
+    touched = loan.join(log, "id", "left").filter(_after("xact_start", since) | F.col("changes").isNotNull())
+    copies = scope_copies(asset_copy, volume, scope)
+    joined = touched.join(copies, touched.target_copy == copies.copy_id, "inner").dropDuplicates(["id"])
+    return joined.withColumn("changes", F.coalesce("changes", F.array().cast("array<string>")))
+
+
 def new_loans(
     loan: DataFrame, asset_copy: DataFrame, volume: DataFrame, scope: DataFrame, since: datetime
 ) -> DataFrame:

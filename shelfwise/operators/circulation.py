@@ -9,9 +9,9 @@ shuffle as one partial row per task rather than as its raw loans.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.times import in_year
@@ -86,7 +86,7 @@ def loan_details(
     joined = loans.join(copies, loans.target_copy == copies.copy_id, "inner").join(branches, "circ_lib", "inner")
     # The patron lookup goes through the few patron ids that no longer exist,
     # never through a join of every loan on usr (the in-house account is hot).
-    flagged = _flag_missing(joined, "usr", patron, "__gone")
+    flagged = flag_missing(joined, "usr", patron, "__gone")
     return flagged.select(
         "loan_id", "copy_id", "barcode", "bibid", "circ_branch",
         F.when(~F.col("__gone"), F.col("usr")).alias("patron_id"), "xact_start", "due_date", "checkin_time",
@@ -115,7 +115,7 @@ LOAN_COLUMNS = (
 )
 
 
-def _flag_missing(loans: DataFrame, column: str, targets: DataFrame, flag: str) -> DataFrame:
+def flag_missing(loans: DataFrame, column: str, targets: DataFrame, flag: str) -> DataFrame:
     """Mark rows whose ``column`` is not an id of ``targets``.
 
     The distinct referenced keys are reduced first (map-side, so a hot key
@@ -136,7 +136,31 @@ def clean_loan_feed(loan: DataFrame, asset_copy: DataFrame, patron: DataFrame) -
     ``dangling_copy``, ``dangling_patron`` (a NULL patron is not dangling) and
     ``bad_checkin`` (checked in before it started). Flagged rows are kept."""
     loans = distinct_loans(loan).select(*LOAN_COLUMNS)
-    flagged = _flag_missing(loans, "target_copy", asset_copy, "dangling_copy")
-    flagged = _flag_missing(flagged, "usr", patron, "dangling_patron")
+    flagged = flag_missing(loans, "target_copy", asset_copy, "dangling_copy")
+    flagged = flag_missing(flagged, "usr", patron, "dangling_patron")
     bad = F.coalesce(F.col("checkin_time") < F.col("xact_start"), F.lit(False))
     return flagged.select(*LOAN_COLUMNS, "dangling_copy", "dangling_patron", bad.alias("bad_checkin"))
+
+
+def copies_out_daily(loan: DataFrame, last_day: date) -> DataFrame:
+    """Copies out on loan at the end of each UTC day per lending unit, up to ``last_day``.
+
+    A loan adds one on the day it starts and takes one away on the day it ends,
+    so only the sums per unit and day are put in order, not the days of every
+    loan. A loan that ends on the day it started, or before, is never out.
+    """
+    spans = loan.select(
+        "id", "circ_lib", F.to_date("xact_start").alias("start"),
+        F.to_date(F.coalesce("checkin_time", "xact_finish")).alias("end"),
+    )
+    spans = distinct_loans(spans.filter(F.col("end").isNull() | (F.col("end") > F.col("start"))))
+    move = lambda day, change: F.struct(F.col(day).alias("day"), F.lit(change).alias("change"))
+    moves = spans.select("circ_lib", F.inline(F.array(move("start", 1), move("end", -1))))
+    daily = moves.filter(F.col("day") <= F.lit(last_day)).groupBy("circ_lib", "day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("circ_lib").orderBy("day")
+    levels = daily.select(
+        "circ_lib", "day", F.sum("change").over(by_day).alias("loans_out"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day)).alias("until"),
+    )
+    days = F.explode(F.sequence("day", "until")).alias("day")
+    return levels.filter(F.col("loans_out") > 0).select("circ_lib", days, "loans_out")

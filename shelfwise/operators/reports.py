@@ -283,3 +283,49 @@ def patron_usage_by_profile(loan: DataFrame, patron: DataFrame, org_unit: DataFr
     return joined.groupBy("profile", "system_id", "month").agg(
         F.sum("n").cast("bigint").alias("loans"), F.count(F.lit(1)).alias("patrons")
     )
+
+
+def lower_median(rows: DataFrame, keys: list[str], value: str, step: int) -> DataFrame:
+    """Exact lower median of the whole numbers in ``value`` per group, as ``median``.
+
+    Counts per range of ``step`` numbers show in which range the median lies;
+    only the distinct numbers of that range are then ranked. So no task has to
+    hold all numbers of a large group.
+    """
+    counted = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.withColumn("range", F.floor(F.col(value) / step))
+    group = Window.partitionBy(*keys)
+    ranges = counted.groupBy(*keys, "range").agg(F.sum("n").alias("n")).select(
+        *keys, "range", F.sum("n").over(group).alias("total"),
+        (F.sum("n").over(group.orderBy("range")) - F.col("n")).alias("before"), "n",
+    )
+    middle = ranges.filter((2 * F.col("before") < F.col("total")) & (2 * (F.col("before") + F.col("n")) >= F.col("total")))
+    inside = counted.join(middle.drop("n"), [*keys, "range"])
+    up_to = F.col("before") + F.sum("n").over(group.orderBy(value))
+    ranked = inside.select(*keys, value, "total", up_to.alias("up_to"))
+    return ranked.filter(2 * F.col("up_to") >= F.col("total")).groupBy(*keys).agg(F.min(value).alias("median"))
+
+
+def hold_service_by_branch(hold: DataFrame, org_unit: DataFrame, as_of: datetime) -> DataFrame:
+    """How the holds requested in each month at each pickup unit ended by ``as_of``,
+    and the median wait of the filled ones in days."""
+    outcome = (
+        F.when(F.col("fulfillment_time").isNotNull(), "filled")
+        .when(F.col("cancel_time").isNotNull(), "cancelled")
+        .when(F.col("expire_time") <= ts_lit(as_of), "expired")
+        .otherwise("still_open")
+    )
+    keys = ["pickup_lib", "month"]
+    holds = hold.select(
+        "pickup_lib", F.trunc("request_time", "month").alias("month"), outcome.alias("outcome"),
+        (F.unix_micros("fulfillment_time") - F.unix_micros("request_time")).alias("wait"),
+    )
+    counts = holds.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("holds"),
+        *(F.count_if(F.col("outcome") == kind).alias(kind) for kind in ("filled", "cancelled", "expired", "still_open")),
+    )
+    waits = lower_median(holds.filter(F.col("outcome") == "filled"), keys, "wait", DAY_MICROS)
+    return counts.join(waits, keys, "left").join(branch_names(org_unit, "pickup_lib", "branch"), "pickup_lib", "left").select(
+        *keys, "branch", "holds", "filled", "cancelled", "expired", "still_open",
+        (F.col("median") / DAY_MICROS).alias("median_wait_days"),
+    )

@@ -167,19 +167,24 @@ def select_circs(t: Mapping[str, DataFrame], scope: DataFrame, w: RunWindow) ->
     return changes.new_loan_rows(t["loan"], t["asset_copy"], t["volume"], scope, bound)
 
 
-def circs_rows(t: Mapping[str, DataFrame], loans: DataFrame, w: RunWindow) -> DataFrame:
-    """Circulation rows for selected loans; a loan whose lending unit is unknown yields no row."""
-    patrons_known = t["patron"].select(F.col("id").alias("__patron"))
-    out = loans.join(branch_names(t["org_unit"], "circ_lib", "checkout_branch"), "circ_lib", "inner").join(
-        patrons_known, F.col("usr") == F.col("__patron"), "left"
-    )
+def circs_rows(
+    t: Mapping[str, DataFrame], loans: DataFrame, w: RunWindow, more: tuple[str, ...] = ()
+) -> DataFrame:
+    """Circulation rows for selected loans; a loan whose lending unit is unknown yields no row.
+
+    ``more`` names columns of ``loans`` to carry along.
+    """
+    out = loans.join(branch_names(t["org_unit"], "circ_lib", "checkout_branch"), "circ_lib", "inner")
+    # Through the few patrons that are gone, not a join of every loan on its patron.
+    out = circulation.flag_missing(out, "usr", t["patron"], "__gone")
     return out.select(
         F.col("copy_id").alias("copyid"), "barcode", "bibid",
         render_timestamp(F.col("xact_start")).alias("checkout_date"),
         "checkout_branch",
-        F.col("__patron").alias("patron_id"),
+        F.when(~F.col("__gone"), F.col("usr")).alias("patron_id"),
         render_timestamp(F.col("due_date")).alias("due_date"),
         render_timestamp(F.col("checkin_time")).alias("checkin_date"),
+        *more,
         F.col("id").alias(ORDER),
     )
 
@@ -303,3 +308,11 @@ def checkins_since(t: Mapping[str, DataFrame], w: RunWindow, scope: DataFrame |
     scope = org_scope(t["org_unit"], w.names, w.descendants) if scope is None else scope
     picked = pin(select_late_checkins(t, scope, w))
     return circs_rows(t, picked, w).withColumn("loan_id", F.col(ORDER))
+
+
+def changed_loans(t: Mapping[str, DataFrame], w: RunWindow, scope: DataFrame | None = None) -> DataFrame:
+    """Loans started or changed since the watermark in the circulation extract's
+    layout, with the loan id and the kinds of change."""
+    scope = org_scope(t["org_unit"], w.names, w.descendants) if scope is None else scope
+    rows = changes.changed_loan_rows(t["loan"], t["loan_change"], t["asset_copy"], t["volume"], scope, w.since)
+    return circs_rows(t, pin(rows), w, more=("changes",)).withColumn("loan_id", F.col(ORDER))

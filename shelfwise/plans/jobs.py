@@ -9,14 +9,17 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import call_number_label
-from shelfwise.operators import catalog, changes, circulation, holds, ordering, patrons, reports, scope
+from shelfwise.operators import catalog, changes, circulation, flatten, holds, ordering, patrons, reports, scope
 from shelfwise.operators.changes import years_before
 from shelfwise.plans import extracts, schedule
 from shelfwise.plans.export import ExportRequest, run_export
+from shelfwise.plans.flatten import flatten_database as write_flattened
 from shelfwise.plans.state import RunState
 from shelfwise.plans.window import STATE_PREFIX, RunWindow
 from shelfwise.session import new_work_dir, pin_utc
@@ -44,6 +47,29 @@ def load_sources(spark: SparkSession, root: str) -> DataFrame:
     return source_report(staged)
 
 
+def record_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.record_attributes(_tables(spark, root)["src_record"])
+
+
+def flatten_volumes(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return flatten.flatten_volumes(t["src_holding"], t["src_entry"]).drop(flatten.UNRESOLVED)
+
+
+def flatten_copies(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return flatten.flatten_copies(t["src_holding"], t["src_entry"]).drop(flatten.UNRESOLVED)
+
+
+def flatten_metarecords(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_metarecords(_tables(spark, root)["src_entry"])
+
+
+def flatten_database(spark: SparkSession, root: str) -> DataFrame:
+    """Write the joining library's tables in the export jobs' layout and report on them."""
+    return write_flattened(_tables(spark, root), new_work_dir(spark, "flattened"))
+
+
 # --- organisation scope ----------------------------------------------------
 
 
@@ -407,3 +433,19 @@ def checkins_since(spark: SparkSession, root: str) -> DataFrame:
 def patron_usage_by_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return reports.patron_usage_by_profile(t["loan"], t["patron"], t["org_unit"])
+
+
+def changed_loans_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Loans of the nightly scope started, renewed, re-dated or ended since the watermark."""
+    rows = extracts.changed_loans(_tables(spark, root), W)
+    return rows.orderBy(extracts.ORDER).select("loan_id", *extracts.CIRCS_COLUMNS, "changes")
+
+
+def copies_out_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Copies out at the end of every full day before the run."""
+    return circulation.copies_out_daily(_tables(spark, root)["loan"], (W.as_of - timedelta(days=1)).date())
+
+
+def hold_service_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.hold_service_by_branch(t["hold"], t["org_unit"], W.as_of)

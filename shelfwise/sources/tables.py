@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables and validated reads.
+"""Declared schemas of the source tables and validated reads.
 
 Types are never inferred: every table is read with the schema below, and a
 file that lacks a declared column, or stores one with another type, fails the
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions.attributes import attribute_map
+
 L, I, S, B, TS = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType(), T.TimestampType()
 
 
@@ -63,6 +65,24 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Read by single jobs only: the log of loan changes, and the catalogue and
+# holdings of a library database that is still to be flattened.
+SCHEMAS |= {
+    "loan_change": _schema(("id", L), ("loan", L), ("change_time", TS), ("change", S)),
+    "src_record": _schema(
+        ("id", L), ("marc", S), ("attrs", S), ("deleted", B), ("create_date", TS), ("edit_date", TS)
+    ),
+    "src_holding": _schema(
+        ("id", L), ("kind", S), ("record", L), ("owning_lib", I), ("label", S), ("prefix", L), ("suffix", L),
+        ("barcode", S), ("call_number", L), ("circ_lib", I), ("location", L), ("status", L), ("circ_modifier", S),
+        ("deleted", B), ("create_date", TS), ("edit_date", TS),
+    ),
+    "src_entry": _schema(
+        ("id", L), ("kind", S), ("name", S), ("part", L), ("target_copy", L), ("master_record", L),
+        ("metarecord", L), ("source", L),
+    ),
+}
+
 
 class SourceSchemaError(ValueError):
     """A source file does not hold the declared columns and types."""
@@ -184,8 +204,28 @@ def source_report(tables: Tables, names: Iterable[str] | None = None) -> DataFra
     return out
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def conform(name: str, df: DataFrame) -> DataFrame:
+    """``df`` with the declared columns and types of table ``name``.
+
+    A database reports its own types: whole numbers of another width are cast,
+    and a map arrives as text. Any other difference raises.
+    """
+    reported, columns = {f.name: f.dataType for f in df.schema.fields}, []
+    for field in SCHEMAS[name].fields:
+        column, found = F.col(field.name), reported.get(field.name)
+        if isinstance(field.dataType, T.MapType) and found == S:
+            column = attribute_map(column).alias(field.name)
+        elif _whole(found) and _whole(field.dataType) and found != field.dataType:
+            column = column.cast(field.dataType).alias(field.name)
+        if found is not None:
+            columns.append(column)
+    out = df.select(*columns)
+    check_schema(name, out.schema, SCHEMAS[name])
+    return out
+
+
+def _whole(dtype: T.DataType | None) -> bool:
+    return isinstance(dtype, T.IntegralType) or (isinstance(dtype, T.DecimalType) and dtype.scale == 0)
 
 
 def read_jdbc_table(
@@ -196,21 +236,14 @@ def read_jdbc_table(
     properties: Mapping[str, str] | None = None,
     partition: tuple[str, int, int, int] | None = None,
 ) -> DataFrame:
-    """Read one source table from a database with its declared types.
+    """Read one source table from a database and give it its declared types.
 
     ``relation`` is the database's table (or a parenthesised query);
     ``partition`` is ``(column, lower, upper, partitions)``, which splits the
     read into that many parallel range queries on a numeric column, as a
-    large table such as loans needs. The declared schema is passed as the
-    reader's custom schema, and the result is checked like a file source.
+    large table such as loans needs.
     """
-    declared = SCHEMAS[name]
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", relation)
-        .option("customSchema", _ddl(declared))
-    )
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", relation)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition is not None:
@@ -221,9 +254,7 @@ def read_jdbc_table(
             .option("upperBound", upper)
             .option("numPartitions", parts)
         )
-    df = reader.load()
-    check_schema(name, df.schema, declared)
-    return df.select(*[f.name for f in declared.fields])
+    return conform(name, reader.load())
 
 
 def load_jdbc_tables(

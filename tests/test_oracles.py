@@ -10,7 +10,10 @@ from shelfwise.plans import jobs
 from shelfwise.plans import sql as job_sql
 from tests.compare import diff, duck
 
-ORDERED = {"circs_extract", "circs_forced_full", "patrons_extract", "holds_extract", "extract_page", "checkins_since"}
+ORDERED = {
+    "circs_extract", "circs_forced_full", "patrons_extract", "holds_extract", "extract_page", "checkins_since",
+    "changed_loans_extract",
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

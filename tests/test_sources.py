@@ -8,6 +8,7 @@ import pytest
 
 from shelfwise.plans.views import register_views
 from shelfwise.sources import SourceSchemaError, load_tables, read_table, source_report, stage_snapshot
+from shelfwise.sources.tables import conform
 
 
 def test_read_fails_on_missing_column(spark, scratch):
@@ -43,9 +44,15 @@ def test_views_answer_sql(spark, data_dir):
     assert rows and all(r["holds"] > 0 for r in rows)
 
 
-def test_database_custom_schema_round_trips(spark):
-    from shelfwise.sources.tables import SCHEMAS, _bare, _ddl
-
-    for name, schema in SCHEMAS.items():
-        parsed = spark.createDataFrame([], _ddl(schema)).schema
-        assert _bare(parsed) == _bare(schema), name
+def test_database_types_conform(spark):
+    """As a database reports them: attributes as text, whole numbers as decimals."""
+    rows = spark.sql(
+        """SELECT CAST(7 AS DECIMAL(20, 0)) AS id, 'x' AS marc, TIMESTAMP '2026-01-02 03:04:05' AS create_date,
+           TIMESTAMP '2026-01-02 03:04:05' AS edit_date, false AS deleted, '"format"=>"a", "audience"=>NULL' AS attrs"""
+    )
+    row = conform("bib", rows).first()
+    assert (row.id, row.attrs) == (7, {"format": "a", "audience": None})
+    with pytest.raises(SourceSchemaError, match="deleted is string"):
+        conform("bib", rows.withColumn("deleted", rows.marc))
+    with pytest.raises(SourceSchemaError, match="missing column marc"):
+        conform("bib", rows.drop("marc"))
