@@ -15,12 +15,16 @@ Only the scope key, the state row and one count per extract reach the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.scope import org_scope, scope_key
+from shelfwise.operators.scope import org_scope, org_system, scope_key
 from shelfwise.plans import extracts
 from shelfwise.plans.state import RunState
 from shelfwise.plans.window import STATE_PREFIX, RunWindow
@@ -42,7 +46,7 @@ MANIFEST_SCHEMA = T.StructType(
 class ExportRequest:
     names: str
     descendants: bool
-    as_of: object
+    as_of: datetime
     forced_full: bool = False
     prefix: str = STATE_PREFIX
     compress: bool = False
@@ -66,9 +70,12 @@ def run_export(
     out_root: str,
     entities: tuple[str, ...] = extracts.ENTITIES,
     after_write: Callable[[str], None] | None = None,
+    scope: DataFrame | None = None,
 ) -> DataFrame:
     """Run one export and return its manifest.
 
+    ``scope`` holds the unit ids to cover in place of the units that the request names.
+
     ``after_write`` is called with each entity name once its files are
     written; an exception from it (or from any write) stops the run before the
     watermark moves.
@@ -80,7 +87,7 @@ def run_export(
         # database changes while a run reads it).
         folder = sinks.run_dir(out_root, request.prefix, "sources", "snapshot", run_date)
         t = stage_snapshot(t, f"{folder}/seq={sinks.next_run_seq(spark, folder)}")
-    scope = org_scope(t["org_unit"], request.names, request.descendants)
+    scope = org_scope(t["org_unit"], request.names, request.descendants) if scope is None else scope
     key = scope_key(scope, request.prefix).first()["scope_key"]
     job_type, since = state.plan(key, request.as_of, request.forced_full)
     w = RunWindow(
@@ -103,3 +110,48 @@ def run_export(
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/seq={sinks.next_run_seq(spark, folder)}")
     state.commit(key, request.as_of)
     return manifest
+
+
+class SystemsFailed(RuntimeError):
+    """Some systems' exports failed; ``causes`` maps their ids to the errors."""
+
+    def __init__(self, causes: dict[int, BaseException]):
+        super().__init__(f"exports failed for systems {sorted(causes)}")
+        self.causes = causes
+
+
+def system_scopes(org_unit: DataFrame) -> dict[int, DataFrame]:
+    """The unit ids of every library system, by system id."""
+    units = org_system(org_unit).filter(F.col("system_id").isNotNull())
+    systems = [row.system_id for row in units.select("system_id").distinct().orderBy("system_id").collect()]
+    return {system: units.filter(F.col("system_id") == system).select("id") for system in systems}
+
+
+def export_systems(
+    t: Mapping[str, DataFrame],
+    request: ExportRequest,
+    state: RunState,
+    out_root: str,
+    after_write: Callable[[int, str], None] | None = None,
+    at_once: int = 4,
+) -> DataFrame:
+    """Export every library system as a scope of its own and return their manifests.
+
+    Each system has its own folder under ``out_root`` and its own watermark. One
+    that fails keeps its old watermark and does not stop the others; the errors
+    are raised together at the end. ``at_once`` systems run side by side, so that
+    the cluster has work while a small one plans its next step.
+    """
+
+    def export(system: int, scope: DataFrame) -> DataFrame:
+        written = (lambda entity: after_write(system, entity)) if after_write else None
+        manifest = run_export(t, request, state, f"{out_root}/system={system}", after_write=written, scope=scope)
+        return manifest.select(F.lit(system).alias("system_id"), "*")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = {system: pool.submit(export, system, scope) for system, scope in system_scopes(t["org_unit"]).items()}
+    causes = {system: run.exception() for system, run in runs.items() if run.exception()}
+    if causes:
+        raise SystemsFailed(causes)
+    none = t["org_unit"].sparkSession.createDataFrame([], T.StructType([T.StructField("system_id", T.IntegerType()), *MANIFEST_SCHEMA]))
+    return reduce(DataFrame.unionByName, [run.result() for run in runs.values()], none)

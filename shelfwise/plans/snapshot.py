@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.sources import fs
 
@@ -28,6 +29,24 @@ def upsert(snapshot: DataFrame, diff: DataFrame, key: str | list[str]) -> DataFr
     return kept.unionByName(diff.select(*snapshot.columns))
 
 
+def differences(truth: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ: ``issue`` is ``missing`` from the snapshot, ``surplus``
+    in it, or ``changed``, and then ``changed_columns`` names the columns.
+
+    Both sides hold one row per key. NULL equals NULL.
+    """
+    columns = truth.columns
+    right = snapshot.select(F.col(key), F.struct(*columns).alias("__kept"))
+    both = truth.select(F.col(key), F.struct(*columns).alias("__true")).join(right, key, "full")
+    differing = F.filter(
+        F.array(*(F.when(~F.col("__true")[c].eqNullSafe(F.col("__kept")[c]), F.lit(c)) for c in columns)),
+        lambda c: c.isNotNull(),
+    )
+    issue = F.when(F.col("__kept").isNull(), "missing").when(F.col("__true").isNull(), "surplus").when(F.size(differing) > 0, "changed")
+    found = both.select(key, issue.alias("issue"), differing.alias("changed_columns")).filter(F.col("issue").isNotNull())
+    return found.withColumn("changed_columns", F.when(F.col("issue") == "changed", F.col("changed_columns")))
+
+
 @dataclass
 class SnapshotTable:
     spark: SparkSession

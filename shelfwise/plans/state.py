@@ -9,8 +9,9 @@ same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,8 @@ class RunState:
 
     spark: SparkSession
     path: str
+    # Exports may run side by side, but Spark appends to a folder one job at a time.
+    _appending: Lock = field(default_factory=Lock, repr=False)
 
     def history(self) -> DataFrame:
         if not fs.exists(self.spark, self.path):
@@ -88,4 +91,5 @@ class RunState:
     def commit(self, key: str, as_of: datetime) -> None:
         """Append ``(key, as_of)``; call only after every write of the run succeeded."""
         row = self.spark.createDataFrame([(key, as_of)], HISTORY_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        with self._appending:
+            row.coalesce(1).write.mode("append").parquet(self.path)
