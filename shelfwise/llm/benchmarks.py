@@ -4,7 +4,9 @@ The test items are indexed, not the corpus: a BM25 inverted index whose
 postings lie in blocks with the highest impact of each. Every passage of every
 document is a query against it. Block-max WAND skips items that cannot reach
 the threshold, and returns all that do. A found item counts as leaked when the
-document also holds its question and its answer, by runs of five words.
+document also holds it as a whole, by runs of five words, and its question and
+its answer each, by words in order. One changed word breaks five runs, which a
+short answer may not have; in order, it costs no more than itself.
 
 Items are cut into segments that fit between two passage starts, so a copied
 segment always lies whole in one passage and scores 1 there. The index is sent
@@ -14,7 +16,8 @@ the documents.
 Defined results: words are compared in lower case without punctuation. A null
 or empty document leaks nothing; null or empty items are never found. Repeated
 rows and repeated items each get their rows. Without a column ``answer``, an
-item's last sentence is its answer.
+item's last sentence is its answer. A question or answer may always miss one
+word, so an answer of a single word is left to the item as a whole.
 """
 
 from __future__ import annotations
@@ -57,16 +60,59 @@ def runs(words: list[str], length: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[k:] for k in range(length))))
 
 
+def fewest_edits(part: list[str], words: list[str]) -> int:
+    """Words to change, add or drop until ``part`` stands somewhere in ``words``.
+
+    Myers' bit-parallel search: a bit per word of ``part`` says whether the
+    edits rise or fall from the word before it.
+    """
+    full, last = (1 << len(part)) - 1, 1 << len(part) >> 1
+    places: dict[str, int] = defaultdict(int)
+    for k, word in enumerate(part):
+        places[word] |= 1 << k
+    rise, fall, edits, fewest = full, 0, len(part), len(part)
+    for word in words:
+        equal = places.get(word, 0)
+        across = (((equal & rise) + rise) ^ rise) | equal
+        down = equal | fall
+        up, less = fall | (full & ~(across | rise)), rise & across
+        edits += bool(up & last) - bool(less & last)
+        fewest = min(fewest, edits)
+        up, less = up << 1 & full, less << 1 & full
+        rise, fall = less | (full & ~(down | up)), up & down
+    return fewest
+
+
 class Item:
-    """The word runs of a question and its answer."""
+    """The words and word runs of a question and its answer."""
 
     def __init__(self, item_id: int, question: str, answer: str):
         self.item_id = item_id
-        self.parts = [(min(RUN, len(w)), runs(w, min(RUN, len(w))) if w else set()) for w in (words_of(question), words_of(answer))]
+        self.words = [words_of(question), words_of(answer)]
+        self.whole, *self.parts = [(min(RUN, len(w)), runs(w, min(RUN, len(w))) if w else set()) for w in (sum(self.words, []), *self.words)]
 
-    def overlaps(self, document: dict[int, set]) -> list[float]:
-        """Shares of the question's and the answer's runs that the document holds."""
-        return [len(part & document[length]) / len(part) if part else 1.0 for length, part in self.parts]
+    def overlaps(self, words: list[str], document: dict[int, set], least: float) -> list[float] | None:
+        """Shares of the question and the answer that the document holds; None if it does not hold the item.
+
+        A share is that of the runs or of the words in order, whichever is
+        higher. Question and answer may stand apart, so the runs across their
+        border count only where that helps.
+        """
+        held = [len(part & document[length]) for length, part in self.parts]
+        length, whole = self.whole
+        apart = sum(held) / sum(len(part) for _, part in self.parts)
+        if max(apart, len(whole & document[length]) / len(whole)) < least:
+            return None
+        shares = []
+        for part, n, (_, all_runs) in zip(self.words, held, self.parts):
+            share = n / len(all_runs) if part else 1.0
+            if share < 1:
+                edits = fewest_edits(part, words)
+                share = max(share, 1 - edits / len(part))
+                if share < least and edits > 1:
+                    return None
+            shares.append(share)
+        return shares
 
 
 class Cursor:
@@ -189,10 +235,10 @@ class Index:
                 best[owner] = max(score, best.get(owner, 0.0))
         if not best:
             return []
-        lengths = {length for k in best for length, _ in self.items[k].parts}
+        lengths = {length for k in best for length, _ in (self.items[k].whole, *self.items[k].parts)}
         document = {length: runs(words, length) if length else set() for length in lengths}
-        checked = [(self.items[k], score, self.items[k].overlaps(document)) for k, score in sorted(best.items())]
-        return [(i.item_id, score, *shares) for i, score, shares in checked if min(shares) >= overlap]
+        checked = [(self.items[k], score, self.items[k].overlaps(words, document, overlap)) for k, score in sorted(best.items())]
+        return [(i.item_id, score, *shares) for i, score, shares in checked if shares]
 
 
 def indexes(items: DataFrame, size: int = INDEXED_ITEMS) -> list[Index]:

@@ -33,6 +33,29 @@ def test_finds_copied_items_and_leaves_clean_documents(spark, table):
     assert benchmarks.find_leaks(table(texts), items.where("false")).where("size(leaks) > 0").count() == 0
 
 
+def test_one_changed_word_hides_no_item():
+    question = f"Every river has its own name, its own spring and its own colour on this map. {QUESTION}"
+    index = benchmarks.Index([(1, question, ANSWER)])
+    words = benchmarks.words_of(f"{question} {ANSWER}")
+    for k in range(len(words)):
+        changed = " ".join([*words[:k], "changed", *words[k + 1 :]])
+        assert [leak[0] for leak in index.leaks(changed, 0.6, 0.8)] == [1]
+    assert index.leaks(question, 0.6, 0.8) == []
+    assert index.leaks(f"{ANSWER} {question}", 0.6, 0.8)[0][2:] == (1, 1)
+
+
+def test_fewest_edits_match_filling_the_whole_table():
+    chance = random.Random(4)
+    for _ in range(500):
+        part, words = ([chance.choice("abcd") for _ in range(chance.randint(low, 12))] for low in (1, 0))
+        row = [0] * (len(words) + 1)
+        for i, x in enumerate(part, 1):
+            above, row = row, [i]
+            for j, y in enumerate(words):
+                row.append(min(above[j + 1] + 1, row[j] + 1, above[j] + (x != y)))
+        assert benchmarks.fewest_edits(part, words) == min(row)
+
+
 def test_several_index_blocks_find_the_same(spark, table):
     items = spark.createDataFrame([(i, f"{QUESTION} number{i} {ANSWER}") for i in range(5)], "item_id long, text string")
     assert len(benchmarks.indexes(items, 2)) == 3
