@@ -6,6 +6,9 @@ same order stays, and the gaps between them are aligned in the same way. The
 share of the notice's words that find a partner is its coverage. Small changes
 of wording, names or punctuation therefore cost little.
 
+A license has several templates: the sentences that name it, the headers that it
+asks for in source files, and its full text, from ``license_texts``.
+
 Defined results: words are compared in lower case without punctuation. Null and
 empty texts hold no notice. Each notice in a document gets a row, repeated ones
 too; where notices overlap, the one with most matched words stands, then the
@@ -18,6 +21,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from importlib.resources import files
 from itertools import repeat
 
 import numpy as np
@@ -28,22 +33,65 @@ from shelfwise.llm.batches import add_columns, read_documents
 
 WORD = re.compile(r"\w+")
 
+#: The GNU licenses by name, words before "General" in it, and version.
+GNU = [
+    ("AGPL-3.0", "Affero ", "3"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+]
+GNU_HEADERS = [
+    "licensed under the GNU {kind}General Public License, version {version}",
+    "under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version {version} of the License",
+    "under the terms of the GNU {kind}General Public License version {version} as published by the Free Software Foundation",
+    "is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details.",
+    "is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License version {version} as published by the Free Software Foundation. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details.",
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 #: The notices that common licenses ask to be placed in a work, or are usually named by.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 '
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0 which is available at"],
+    "MIT": ["Released under the MIT License"],
+    "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "MPL-1.1": [
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License',
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    **{name: [header.format(kind=kind, version=version) for header in GNU_HEADERS] for name, kind, version in GNU},
+    **{
+        f"CC-{short}-4.0": [
+            f"{'Licensed' if short == 'BY-NC' else 'This work is licensed'} under CC {short} 4.0",
+            f"licensed under a Creative Commons {long} 4.0 International License",
+        ]
+        for short, long in CREATIVE_COMMONS.items()
+    },
 }
 
 
+def templates() -> dict[str, list[str]]:
+    """The notices and the full text of each license."""
+    found = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in files("shelfwise.llm").joinpath("license_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return found
+
+
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
@@ -86,14 +134,69 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+class Template:
+    """The words of a notice, prepared for comparison."""
+
+    def __init__(self, name: str, words: list[str], terms: dict[str, int], coverage: float):
+        self.name, self.words = name, words
+        self.least, self.room = int(np.ceil(coverage * len(words))), len(words) + len(words) // 4
+        #: How often each term occurs; the last place is for words of no notice.
+        self.counts = np.bincount([terms[w] for w in words], minlength=len(terms) + 1)
+        self.places: dict[str, int] = {}
+        for k, word in enumerate(words):
+            self.places[word] = self.places.get(word, 0) | 1 << k
+
+    def starts(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where stretches of ``room`` words begin that hold enough of the notice's words, each as often as it has them."""
+        held = places[self.counts[ids[places]] > 0]
+        first, last = held[: max(len(held) - self.least + 1, 0)], held[self.least - 1 :]
+        starts = first[last - first < self.room]
+        if not len(starts):
+            return starts
+        # A word counts in the stretches that reach it and begin after its n-th last occurrence, n being its count.
+        order = np.argsort(ids[held], kind="stable")
+        terms, sorted_places = ids[held][order], held[order]
+        before = np.arange(len(held)) - self.counts[terms]
+        same = (before >= 0) & (terms[before] == terms)
+        begin = np.maximum(np.where(same, sorted_places[before], -1), sorted_places - self.room) + 1
+        change = np.bincount(np.maximum(begin, 0), minlength=len(ids) + 1) - np.bincount(sorted_places + 1, minlength=len(ids) + 1)
+        return starts[np.cumsum(change)[starts] >= self.least]
+
+    def common(self, text: list[str]) -> int:
+        """Most words of the notice that ``text`` can hold in order, a bit for each word."""
+        full = rest = (1 << len(self.words)) - 1
+        for word in text:
+            if equal := self.places.get(word):
+                hit = rest & equal
+                rest = (rest + hit | rest - hit) & full
+        return len(self.words) - rest.bit_count()
+
+    def find(self, words: list[str], starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(matched words, first word, end) of each place of the notice."""
+        free = 0
+        for start in starts.tolist():
+            if start < free:
+                continue
+            missing = self.least - self.common(words[start : start + self.room])
+            if missing > 0:
+                free = start + missing  # each further word adds one at most
+                continue
+            pairs = align(self.words, words[start : start + self.room])
+            if len(pairs) >= self.least and pairs[0][1]:
+                start += pairs[0][1]
+                pairs = max([(i, j - pairs[0][1]) for i, j in pairs], align(self.words, words[start : start + self.room]), key=len)
+            if len(pairs) >= self.least:
+                start, free = start + pairs[0][1], start + pairs[-1][1] + 1
+                yield len(pairs), start, free
+
+
 class Scanner:
     """Finds notices in texts."""
 
-    def __init__(self, notices: dict[str, str], coverage: float):
-        self.coverage = coverage
-        self.notices = {name: words_of(text) for name, text in sorted(notices.items())}
-        self.terms = {w: i for i, w in enumerate(sorted({w for words in self.notices.values() for w in words}))}
-        self.members = {n: np.isin(np.arange(len(self.terms) + 1), [self.terms[w] for w in words]) for n, words in self.notices.items()}
+    def __init__(self, notices: dict[str, list[str]], coverage: float):
+        listed = [(name, words_of(text)) for name, texts in sorted(notices.items()) for text in texts]
+        self.terms = {w: i for i, w in enumerate(sorted({w for _, words in listed for w in words}))}
+        self.templates = [Template(name, words, self.terms, coverage) for name, words in listed]
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(notice, coverage, first word, end) of each notice in ``text``."""
@@ -101,20 +204,9 @@ class Scanner:
         ids = np.fromiter(map(self.terms.get, words, repeat(len(self.terms))), np.int64, len(words))
         places = np.flatnonzero(ids < len(self.terms))
         found = []
-        for name, notice in self.notices.items():
-            held = places[self.members[name][ids[places]]]
-            least, room = int(np.ceil(self.coverage * len(notice))), len(notice) + len(notice) // 4
-            # Stretches of ``room`` words with at least as many of the notice's words as it takes.
-            first, last = held[: max(len(held) - least + 1, 0)], held[least - 1 :]
-            starts = first[last - first < room]
-            free = 0
-            for start in starts.tolist():
-                if start < free:
-                    continue
-                pairs = align(notice, words[start : start + room])
-                if len(pairs) >= least and pairs[0][1] == 0:
-                    free = start + pairs[-1][1] + 1
-                    found.append((len(pairs), len(pairs) / len(notice), name, start, free))
+        for template in self.templates:
+            for matched, start, end in template.find(words, template.starts(ids, places)):
+                found.append((matched, matched / len(template.words), template.name, start, end))
         kept, taken = [], bytearray(len(words))
         for one in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
             if not any(taken[one[3] : one[4]]):
@@ -123,9 +215,9 @@ class Scanner:
         return [(name, share, start, end) for _, share, name, start, end in sorted(kept, key=lambda f: f[3])]
 
 
-def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.8) -> DataFrame:
+def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, coverage: float = 0.8) -> DataFrame:
     """Replace ``text`` by an array column ``notices`` of what was found in it."""
-    scanner = Scanner(notices, coverage)
+    scanner = Scanner(notices or templates(), coverage)
     keys = ("license", "coverage", "start_word", "end_word")
 
     def scan(texts: list[str | None]) -> list[list]:

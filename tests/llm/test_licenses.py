@@ -31,6 +31,21 @@ def test_finds_notices_in_whole_texts(spark, table):
     assert licenses.find_notices(table(texts).where("false")).count() == 0
 
 
+def test_finds_file_headers_and_full_texts():
+    scanner = licenses.Scanner(licenses.templates(), 0.8)
+    header = (
+        "/* This file is part of a program. It is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "{} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version. */ int main"
+    )
+    cases = [("General Public License", "3", "GPL-3.0"), ("General Public License", "2", "GPL-2.0"), ("Lesser General Public License", "2.1", "LGPL-2.1")]
+    for name, version, expected in cases:
+        assert [found[0] for found in scanner.scan(header.format(name, version))] == [expected]
+    code = "int x = the + of; " * 300
+    for name, texts in licenses.templates().items():
+        for text in texts:
+            assert [found[0] for found in scanner.scan(f"{code} {text} {code}")] == [name]
+
+
 def test_finds_every_planted_notice(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     held = spark.read.parquet(f"{root}/documents.parquet").where("text LIKE '%Released under the MIT License.%'")
