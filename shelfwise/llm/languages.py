@@ -142,8 +142,14 @@ def document_languages(spark, root: str) -> DataFrame:
 
 
 def keep_identified(spark, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told; those without any letter go.
+
+    Where no document is labelled, there is nothing to learn from, and all
+    documents with a letter stay.
+    """
     model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language, score = free_name(docs, "lang_found"), free_name(docs, "lang_score")
     found = identify(docs, model, language, score)
     return found.where(F.col(language) != UNDETERMINED).select(*docs.columns)

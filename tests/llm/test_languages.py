@@ -38,3 +38,9 @@ def test_stage_keeps_columns_and_drops_letterless_rows(spark):
     kept = languages.keep_identified(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
+
+
+def test_stage_keeps_lettered_rows_when_nothing_is_labelled(spark):
+    rows = [(1, "some text", None), (2, "123", None), (3, None, None), (4, "ein Text", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in languages.keep_identified(spark, docs, "").collect()) == [1, 4]
