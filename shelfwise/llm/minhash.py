@@ -6,8 +6,10 @@ two fingerprints estimates how many of the texts' word runs are common to both
 (their Jaccard similarity), within about 0.04.
 
 For near duplicates, fingerprints are cut into bands. Texts that agree in a
-band are compared with the first text of that band, run by run; 32 bands give
-each text up to 32 partners, and no group is ever expanded into all its pairs.
+band are compared run by run, first with the first text of that band, then with
+more and more others, until every two of them are compared or in one component.
+A group of copies thus takes one comparison each; only texts that agree in a
+band and are not alike are compared in all pairs.
 
 Defined results: null text counts as empty. Words are runs of anything but
 ASCII white space. A text of fewer than five words has one run, all its words;
@@ -96,13 +98,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     texts = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("id"), F.min("text").alias("text")).where("id IS NOT NULL")
     hashed = pinned(add_columns(texts, ["text"], "bands array<long>, runs array<long>", compute, drop=["text"]))
-    banded = hashed.select("id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
-    pairs = banded.join(heads, "band").where("id != a").select("a", F.col("id").alias("b")).distinct()
     runs = lambda side: hashed.select(F.col("id").alias(side), F.col("runs").alias(f"runs_{side}"))
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     either = F.size("runs_a") + F.size("runs_b") - both
-    links = pairs.join(runs("a"), "a").join(runs("b"), "b").where(both >= similarity * either).select("a", "b")
-    groups = hashed.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    named = groups.select("text_hash", F.coalesce("component", "id").alias("component_id"))
-    return keyed.select("doc_id", "text_hash").join(named, "text_hash", "left").select("doc_id", "component_id")
+    named = hashed.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
+    members, heads = hashed.select("id", F.explode("bands").alias("band"), F.col("id").alias("component")), 0
+    while True:
+        # Bands whose texts are not yet in one component; their heads meet all others and leave.
+        sizes = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        drawn = F.pmod(F.xxhash64("id", "band"), F.lit(1 << 20)) * F.col("size") < F.lit(heads << 20)
+        marked = members.join(sizes.where("low < high"), "band").withColumn("head", (F.col("id") == F.col("first")) | drawn)
+        marked = pinned(marked.select("band", "id", "component", "head"))
+        if marked.isEmpty():
+            break
+        leading = marked.where("head").select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
+        pairs = leading.join(marked, "band").where("component != component_a AND (NOT head OR a < id)")
+        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+        alike = pairs.join(runs("a"), "a").join(runs("b"), "b").where(both >= similarity * either).select("a", "b")
+        # A component's star of links stands for all links found in it so far.
+        named = components(named.select(F.col("component").alias("a"), F.col("node").alias("b")).union(alike))
+        left = marked.where("NOT head").select("id", "band").join(named.withColumnRenamed("node", "id"), "id", "left")
+        members, heads = left.select("id", "band", F.coalesce("component", "id").alias("component")), max(1, 2 * heads)
+    groups = hashed.join(named.withColumnRenamed("node", "id"), "id", "left")
+    found = groups.select("text_hash", F.coalesce("component", "id").alias("component_id"))
+    return keyed.select("doc_id", "text_hash").join(found, "text_hash", "left").select("doc_id", "component_id")

@@ -48,3 +48,12 @@ def test_near_duplicates_match_comparing_all_pairs(table):
     found = minhash.near_duplicates(table([*texts, None, ""])).orderBy("doc_id").collect()
     assert [r.component_id for r in found] == [*top, 61, 61]
     assert minhash.near_duplicates(table(texts).where("false")).count() == 0
+
+
+def test_finds_a_link_between_texts_that_are_unlike_the_first_of_each_band(table):
+    words = [f"word{i}" for i in range(400)]
+    # Each lacks a stretch, too long to be a near duplicate of the whole, and some lack none of the words that decide a band.
+    shortened = [" ".join(words[:k] + words[k + 92 :]) for k in range(0, 309, 4)]
+    texts = [*shortened, " ".join(words), " ".join([*words, "end"])]
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(table(texts)).collect()}
+    assert found == {k: 1 if k <= len(shortened) else len(shortened) + 1 for k in range(1, len(texts) + 1)}
