@@ -18,10 +18,16 @@ there too.
 How common a run is comes from counts in ``CELLS`` cells over all documents; they
 only decide the order, never what is found.
 
+Before two sets are compared run by run, a bit sketch of each is: it holds, for
+each of about as many cells as there are runs, whether an odd number of runs fall
+into it. Sets cannot differ in fewer runs than their sketches do in bits, which
+rules out most pairs that share no more than a passage.
+
 Defined results: A-Z are lower-cased, and words are runs of anything but ASCII
 white space. A text of fewer than five words has one run, all its words; texts
 without words, and null ones, have an empty set and link with nothing. Equal sets
-are compared once. Rows that repeat an id each get its result. A null doc_id
+are compared once. Rows that repeat an id each get its result; should their texts
+differ, the smallest is compared. A null doc_id
 never names a component unless no other id is in it. An empty table gives an
 empty result.
 """
@@ -57,7 +63,8 @@ def word_runs(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of the different runs of ``RUN`` words."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.unique(run_hashes(hashes, min(RUN, len(words)), MIXERS[0])) if words else hashes
+    runs = np.sort(run_hashes(hashes, min(RUN, len(words)), MIXERS[0])) if words else hashes
+    return runs[np.diff(runs, prepend=~runs[:1]) != 0]
 
 
 def differing(a: int, b: int) -> int:
@@ -109,12 +116,28 @@ def subsets(runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
         if wanted > len(starts):  # empty segments are the most common of all and come last
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), segment)[: wanted - len(starts)]
             found.append((empty * np.uint64(MIXERS[0]) + np.uint64(number)) * np.uint64(MIXERS[1]))
-    return np.unique(np.concatenate(found)).view(np.int64) if found else np.zeros(0, np.int64)
+    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+
+
+def odd_cells(runs: np.ndarray) -> np.ndarray:
+    """Bits that tell in which cells an odd number of runs lie; the count of cells is a power of two."""
+    cells = max(64, 1 << (len(runs) - 1).bit_length()) if len(runs) else 64
+    odd = np.bincount((runs % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def differing_bits(a, b) -> F.Column:
+    """Bits in which two sketches differ; the longer one may have twice as many cells."""
+    half = lambda x: (F.size(x) / 2).cast("int")
+    folded = lambda x: F.zip_with(F.slice(x, 1, half(x)), F.slice(x, half(x) + 1, half(x)), lambda p, q: p.bitwiseXOR(q))
+    short = lambda x, y: F.when(F.size(x) > F.size(y), folded(x)).otherwise(F.col(x))
+    bits = F.zip_with(short(a, b), short(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and a digest of each document's set, and one row per task with its ``counts`` of runs."""
-    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("n_shingles long, runs_key binary, counts array<long>")])
+    """doc_id, size, digest and sketch of each document's set, and one row per task with its ``counts`` of runs."""
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("n_shingles long, runs_key binary, odd array<long>, counts array<long>")])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +147,9 @@ def described(docs: DataFrame) -> DataFrame:
                 sets = [word_runs(t) for t in part.column("text").to_pylist()]
                 counts += np.bincount(np.concatenate(sets) % np.uint64(CELLS), minlength=CELLS)
                 keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.nulls(len(sets), arrow.field("counts").type)], schema=arrow)
+                odd = pa.array(map(odd_cells, sets), arrow.field("odd").type)
+                columns = [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), odd, pa.nulls(len(sets), odd.type)]
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
         yield pa.RecordBatch.from_pylist([{"counts": counts}], schema=arrow)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -142,31 +167,35 @@ def run_costs(counts: DataFrame) -> np.ndarray:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
     found = pinned(described(docs))
-    sets = found.where("counts IS NULL").select("doc_id", "n_shingles", "runs_key")
+    sets = found.where("counts IS NULL").drop("counts")
     costs = run_costs(found.where("counts IS NOT NULL"))
-    originals = pinned(sets.where("n_shingles > 0").groupBy("runs_key").agg(F.min("doc_id").alias("id")))
+    originals = pinned(sets.where("n_shingles > 0").groupBy("runs_key", "n_shingles", "odd").agg(F.min("doc_id").alias("id")))
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
     compute = lambda values: [[subsets(word_runs(t), costs) for t in values]]
     indexed = add_columns(texts, ["text"], "keys array<long>", compute, drop=["text"]).join(originals, "id", "left_semi")
-    keyed = indexed.select("id", F.explode("keys").alias("key"))
     together = Window.partitionBy("key")
+    keyed = indexed.select("id", F.explode("keys").alias("key"))
     shared = keyed.withColumn("low", F.min("id").over(together)).withColumn("high", F.max("id").over(together)).where("low < high")
-    members = pinned(shared.select("key", "id").distinct())
 
-    # Only sets that share a subset with another one are compared, and so kept in full.
-    candidates = written(members.select("id").distinct(), "jaccard")
-    wanted = texts.join(candidates, "id", "left_semi").dropDuplicates(["id"])
-    held = pinned(add_columns(wanted, ["text"], "runs array<long>", lambda values: [[word_runs(t).view(np.int64) for t in values]], drop=["text"]))
-    side = lambda name: held.select(F.col("id").alias(name), F.col("runs").alias(f"runs_{name}"))
+    part, whole = SIMILARITY
+    sketch = lambda side: originals.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("odd").alias(f"odd_{side}"))
+    like_sizes = F.expr(f"{whole} * least(n_a, n_b) >= {part} * greatest(n_a, n_b)")
+    allowed = F.expr(f"{whole - part} * (n_a + n_b) div {whole + part}")
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     either = F.size("runs_a") + F.size("runs_b") - both
-    part, whole = SIMILARITY
 
     def alike(pairs: DataFrame) -> DataFrame:
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(whole * both >= part * either).select("a", "b")
-
-    groups = verified_components(members, alike).withColumnRenamed("node", "id")
+        close = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(like_sizes).where(differing_bits("odd_a", "odd_b") <= allowed)
+        # Few pairs are left, and with their real size known Spark need not shuffle all texts for them.
+        close = written(close.select("a", "b"), "jaccard-pairs")
+        ids = written(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "jaccard-ids")
+        own = texts.join(ids, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+        runs = pinned(add_columns(own, ["text"], "runs array<long>", lambda values: [[word_runs(t).view(np.int64) for t in values]], drop=["text"]))
+        side = lambda name: runs.select(F.col("id").alias(name), F.col("runs").alias(f"runs_{name}"))
+        return close.join(side("a"), "a").join(side("b"), "b").where(whole * both >= part * either).select("a", "b")
+
+    groups = verified_components(pinned(shared.select("key", "id")), alike).withColumnRenamed("node", "id")
     named = originals.join(groups, "id", "left").select("runs_key", F.coalesce("component", "id").alias("component_id"))
     return sets.join(named, "runs_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

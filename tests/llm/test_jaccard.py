@@ -54,6 +54,19 @@ def test_linked_sets_share_a_subset():
                 assert np.intersect1d(jaccard.subsets(runs, costs), jaccard.subsets(other, costs)).size
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_in_runs(spark):
+    chance = np.random.default_rng(2)
+    rows = []
+    for size in (1, 2, 64, 65, 128, 130, 1025, 4000):
+        runs = chance.integers(0, 1 << 63, size).astype(np.uint64)
+        other = np.append(runs[size // 10 :], chance.integers(0, 1 << 63, size // 12).astype(np.uint64))
+        far = chance.integers(0, 1 << 63, size).astype(np.uint64)
+        rows += [(size // 10 + size // 12, *(jaccard.odd_cells(x).tolist() for x in pair)) for pair in ((runs, other), (other, runs), (runs, runs[size // 10 :]))]
+        assert size < 60 or sum(int(x).bit_count() for x in (jaccard.odd_cells(runs) ^ jaccard.odd_cells(far)).view(np.uint64)) > size // 3
+    found = spark.createDataFrame(rows, "apart long, a array<long>, b array<long>").select("apart", jaccard.differing_bits("a", "b").alias("bits")).collect()
+    assert all(r.bits <= r.apart for r in found)
+
+
 @pytest.mark.parametrize("words", [12, 60])
 def test_equals_a_comparison_of_all_pairs(spark, words):
     chance = random.Random(words)
