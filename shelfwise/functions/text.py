@@ -22,7 +22,7 @@ def _latin_letters() -> dict[str, str]:
     return found
 
 
-_FOLDED = _latin_letters()
+FOLDED_LETTERS = _latin_letters()
 
 
 def normalize_heading(col: Column | str) -> Column:
@@ -35,7 +35,7 @@ def normalize_heading(col: Column | str) -> Column:
     Applying it twice gives the same key.
     """
     c = F.lower(F.col(col) if isinstance(col, str) else col)
-    c = F.translate(c, "".join(_FOLDED), "".join(_FOLDED.values()))
+    c = F.translate(c, "".join(FOLDED_LETTERS), "".join(FOLDED_LETTERS.values()))
     c = F.regexp_replace(c, r"[\p{M}'\[\]]", "")
     c = F.regexp_replace(c, r"[^\p{L}\p{Nd}&@#+]+", " ")
     return F.trim(c)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.times import in_year
 from shelfwise.operators.changes import live_copies
 from shelfwise.operators.scope import branch_names
+from shelfwise.session import written
 
 
 def distinct_loans(loan: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def loan_details(
     joined = loans.join(copies, loans.target_copy == copies.copy_id, "inner").join(branches, "circ_lib", "inner")
     # The patron lookup goes through the few patron ids that no longer exist,
     # never through a join of every loan on usr (the in-house account is hot).
-    flagged = flag_missing(joined, "usr", patron, "__gone")
+    flagged = flag_missing(joined, "usr", patron, "__gone", referring=loan)
     return flagged.select(
         "loan_id", "copy_id", "barcode", "bibid", "circ_branch",
         F.when(~F.col("__gone"), F.col("usr")).alias("patron_id"), "xact_start", "due_date", "checkin_time",
@@ -115,19 +116,23 @@ LOAN_COLUMNS = (
 )
 
 
-def flag_missing(loans: DataFrame, column: str, targets: DataFrame, flag: str) -> DataFrame:
+def flag_missing(
+    loans: DataFrame, column: str, targets: DataFrame, flag: str, referring: DataFrame | None = None
+) -> DataFrame:
     """Mark rows whose ``column`` is not an id of ``targets``.
 
     The distinct referenced keys are reduced first (map-side, so a hot key
-    costs one row per task), the few that dangle are found by an anti join,
-    and only that set is joined back - broadcast when it is provably small,
-    a shuffle join otherwise.
+    costs one row per task), and the few that dangle are found by an anti join
+    and written. With their real size known, Spark broadcasts them, and the loans
+    stay where they are; only very many dangling keys would be a shuffle join.
+    ``referring`` may name a table with all values of ``column`` that is cheaper to
+    read than ``loans``.
     """
-    keys = loans.select(column).filter(F.col(column).isNotNull()).distinct()
+    keys = (loans if referring is None else referring).select(column).filter(F.col(column).isNotNull()).distinct()
     missing = keys.join(targets.select(F.col("id").alias(column)), column, "left_anti").withColumn(
         flag, F.lit(True)
     )
-    marked = loans.join(missing, column, "left")
+    marked = loans.join(written(missing, "dangling"), column, "left")
     return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -136,8 +141,8 @@ def clean_loan_feed(loan: DataFrame, asset_copy: DataFrame, patron: DataFrame) -
     ``dangling_copy``, ``dangling_patron`` (a NULL patron is not dangling) and
     ``bad_checkin`` (checked in before it started). Flagged rows are kept."""
     loans = distinct_loans(loan).select(*LOAN_COLUMNS)
-    flagged = flag_missing(loans, "target_copy", asset_copy, "dangling_copy")
-    flagged = flag_missing(flagged, "usr", patron, "dangling_patron")
+    flagged = flag_missing(loans, "target_copy", asset_copy, "dangling_copy", referring=loan)
+    flagged = flag_missing(flagged, "usr", patron, "dangling_patron", referring=loan)
     bad = F.coalesce(F.col("checkin_time") < F.col("xact_start"), F.lit(False))
     return flagged.select(*LOAN_COLUMNS, "dangling_copy", "dangling_patron", bad.alias("bad_checkin"))
 

@@ -9,8 +9,9 @@ they are separate lookups.
 Demand counts a hold when it is open at ``as_of`` and its pickup library lies
 in a system; it ignores scope, ``since`` and deleted flags. Open holds are
 aggregated per (type, target, system) first - map-side, so a heavily requested
-target reaches the shuffle as a few partial counts - and only those counts are
-joined to the distinct (type, target, bib) pairs and summed. Each hold has one
+target reaches the shuffle as a few partial counts - and written. Copies, volumes
+and bibs that are not on hold drop out at their first join; the counts of the
+others are joined to the distinct (type, target, bib) pairs and summed. Each hold has one
 type and one target, so the sums equal counts of distinct holds.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.changes import open_holds
 from shelfwise.operators.scope import org_system
+from shelfwise.session import written
 
 HOLD_TYPES = ("M", "P", "V", "T", "C")
 
@@ -87,13 +89,15 @@ def _only(pairs: DataFrame, bibs: DataFrame | None) -> DataFrame:
 
 
 def demand_targets(
+    held: DataFrame,
     bib: DataFrame,
     metarecord: DataFrame,
     volume: DataFrame,
     asset_copy: DataFrame,
     hold_types: tuple[str, ...] = HOLD_TYPES,
 ) -> DataFrame:
-    """Distinct ``(hold_type, target, bibid)``: which bibs a hold on a target counts for.
+    """Distinct ``(hold_type, target, bibid)`` for the targets in ``held(hold_type, target)``:
+    which bibs a hold on a target counts for.
 
     ``T``: the bib itself, if it exists. ``C``: the bib of the copy's volume.
     ``V``: the volume's bib (no copy needed). ``P``: every bib with a copy
@@ -101,22 +105,25 @@ def demand_targets(
     with the target metarecord. Deleted flags are ignored.
     """
     parts = []
+
+    def on_hold(rows: DataFrame, column: str, kind: str) -> DataFrame:
+        """Rows that a hold of this type targets, with ``hold_type`` and ``target``."""
+        targets = held.filter(F.col("hold_type") == kind).select(F.col("target").alias("__t"))
+        found = rows.join(targets, F.col(column) == F.col("__t"), "left_semi")
+        return found.withColumn("target", F.col(column)).withColumn("hold_type", F.lit(kind))
+
+    pair = ("hold_type", "target", "bibid")
     if any(kind in hold_types for kind in "CPV"):
         vols = volume.select(F.col("id").alias("call_number"), F.col("record").alias("bibid"))
-    if "C" in hold_types or "P" in hold_types:
-        on_copies = asset_copy.select("id", "call_number", "part").join(vols, "call_number", "inner")
-        if "C" in hold_types:
-            parts.append(on_copies.select(F.lit("C").alias("hold_type"), F.col("id").alias("target"), "bibid"))
-        if "P" in hold_types:
-            parts.append(
-                on_copies.filter(F.col("part").isNotNull())
-                .select(F.lit("P").alias("hold_type"), F.col("part").alias("target"), "bibid")
-                .distinct()
-            )
+    if "C" in hold_types:
+        parts.append(on_hold(asset_copy.select("id", "call_number"), "id", "C").join(vols, "call_number").select(*pair))
+    if "P" in hold_types:
+        carrying = on_hold(asset_copy.select("part", "call_number"), "part", "P")
+        parts.append(carrying.join(vols, "call_number").select(*pair).distinct())
     if "V" in hold_types:
-        parts.append(vols.select(F.lit("V").alias("hold_type"), F.col("call_number").alias("target"), "bibid"))
+        parts.append(on_hold(vols, "call_number", "V").select(*pair))
     if "T" in hold_types:
-        parts.append(bib.select(F.lit("T").alias("hold_type"), F.col("id").alias("target"), F.col("id").alias("bibid")))
+        parts.append(on_hold(bib.select("id", F.col("id").alias("bibid")), "id", "T").select(*pair))
     if "M" in hold_types:
         parts.append(
             related_metarecords(metarecord).select(
@@ -140,8 +147,9 @@ def _demand(
     hold_types: tuple[str, ...],
     bibs: DataFrame | None,
 ) -> DataFrame:
-    counts = _open_hold_counts(hold, org_unit, as_of).filter(F.col("hold_type").isin(*hold_types))
-    targets = _only(demand_targets(bib, metarecord, volume, asset_copy, hold_types), bibs)
+    counts = written(_open_hold_counts(hold, org_unit, as_of).filter(F.col("hold_type").isin(*hold_types)), "open-holds")
+    held = counts.select("hold_type", "target")
+    targets = _only(demand_targets(held, bib, metarecord, volume, asset_copy, hold_types), bibs)
     return (
         counts.join(targets, ["hold_type", "target"], "inner")
         .groupBy("bibid", "system_id")
@@ -217,9 +225,15 @@ def hold_bib(hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, metareco
     lowest record among volumes of copies carrying the part. ``M``: the
     metarecord's master record. Other types: -1. No match: NULL. Deleted
     flags are ignored. Lookups are narrowed to the targets actually held, so
-    resolving a small set of holds reads little of the copy table.
+    resolving a small set of holds reads little of the copy table. Title holds,
+    which are most, need no look-up and take no part in any join.
     """
-    holds = hold.select("id", "hold_type", "target")
+    every = hold.select("id", "hold_type", "target")
+    looked_up = F.coalesce(F.col("hold_type").isin("C", "V", "P", "M"), F.lit(False))
+    direct = every.filter(~looked_up).select(
+        "id", "hold_type", F.when(F.col("hold_type") == "T", F.col("target")).otherwise(F.lit(-1).cast("bigint")).alias("bibid")
+    )
+    holds = every.filter(looked_up)
     wanted = holds.select("hold_type", "target").distinct()
 
     def targets(kind: str) -> DataFrame:
@@ -249,13 +263,6 @@ def hold_bib(hold: DataFrame, asset_copy: DataFrame, volume: DataFrame, metareco
     by_meta = metas.select(
         F.lit("M").alias("hold_type"), F.col("id").alias("target"), F.col("master_record").alias("bibid")
     )
-    lookup = by_copy.unionByName(by_volume).unionByName(by_part).unionByName(by_meta).withColumnRenamed(
-        "bibid", "__found"
-    )
-    joined = holds.join(lookup, ["hold_type", "target"], "left")
-    bibid = (
-        F.when(F.col("hold_type") == "T", F.col("target"))
-        .when(F.col("hold_type").isin("C", "V", "P", "M"), F.col("__found"))
-        .otherwise(F.lit(-1).cast("bigint"))
-    )
-    return joined.select("id", "hold_type", bibid.alias("bibid"))
+    lookup = by_copy.unionByName(by_volume).unionByName(by_part).unionByName(by_meta)
+    found = holds.join(lookup, ["hold_type", "target"], "left").select("id", "hold_type", "bibid")
+    return direct.unionByName(found)

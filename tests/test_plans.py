@@ -50,3 +50,23 @@ def test_nightly_extracts_filter_big_tables_without_shuffle_joins(spark, data_di
     plan = _plan(extracts.finish(extracts.extract(t, entity, schedule.NIGHTLY)))
     assert "SortMergeJoin" not in plan
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+
+
+def test_loans_are_not_shuffled_on_their_patron(spark, data_dir):
+    plan = _plan(jobs.loan_details(spark, os.path.join(data_dir, "sf0.01")))
+    assert "hashpartitioning(usr" not in plan
+    assert re.search(r"BroadcastHashJoin \[usr#\d+L\].*LeftOuter", plan)
+
+
+def test_copies_not_on_hold_drop_out_at_the_first_join(spark, data_dir):
+    plan = _plan(jobs.copy_demand(spark, os.path.join(data_dir, "sf0.01"))).split("Initial Plan")[0]
+    lines = plan.splitlines()
+    scan = next(k for k, line in enumerate(lines) if "asset_copy.parquet" in line)
+    nearest = next(line for line in reversed(lines[:scan]) if "Join" in line)
+    assert "LeftSemi" in nearest
+
+
+def test_title_holds_take_no_part_in_the_look_up(spark, data_dir):
+    plan = _plan(jobs.hold_bib(spark, os.path.join(data_dir, "sf0.01"))).split("Initial Plan")[0]
+    branch = plan.split("Union", 1)[1].split("hold.parquet", 1)[0]
+    assert "Join" not in branch
