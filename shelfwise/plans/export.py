@@ -1,7 +1,9 @@
 """One scheduled export: five extracts since the watermark, a manifest, state.
 
-Order of work: optionally stage the sources as one snapshot; resolve the
-scope and its state key; plan the run from state
+Order of work: open all sources, so that every later step reads the files that
+were there then (or stage them as one copy, for a live database); report
+references that dangle; mine catalogue records edited since the last run; resolve
+the scope and its state key; plan the run from state
 (``diff`` from the last run minus the overlap, or ``full``); build and write
 each extract as tab-separated text under
 ``prefix/job_type/entity/run_date=YYYY-MM-DD/seq=N`` (a rerun on the same day
@@ -24,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.operators.reports import dangling_references
 from shelfwise.operators.scope import org_scope, org_system, scope_key
 from shelfwise.plans import extracts
+from shelfwise.plans.mined import MINED, MinedRecords, quarantined
 from shelfwise.plans.state import RunState
 from shelfwise.plans.window import STATE_PREFIX, RunWindow
-from shelfwise.sources import sinks, stage_snapshot
+from shelfwise.sources import SOURCE_TABLES, sinks, stage_snapshot
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -63,6 +67,31 @@ def write_extract(df: DataFrame, entity: str, path: str, compress: bool) -> int:
     return sinks.read_tsv_lines(df.sparkSession, path).count() - 1
 
 
+def prepare_sources(t: Mapping[str, DataFrame], request: ExportRequest, out_root: str) -> dict[str, DataFrame]:
+    """The sources as they are now, for all exports of a run, with the mined catalogue fields.
+
+    Writes, beside the exports: counts of dangling references, and the catalogue
+    records that could not be parsed. Mined fields are kept from run to run.
+    """
+    spark = t["org_unit"].sparkSession
+    run_date = request.as_of.strftime("%Y-%m-%d")
+
+    def new_folder(entity: str) -> str:
+        folder = sinks.run_dir(out_root, request.prefix, "sources", entity, run_date)
+        return f"{folder}/seq={sinks.next_run_seq(spark, folder)}"
+
+    if request.stage_sources:
+        # One consistent copy (a live database changes while a run reads it).
+        t = stage_snapshot(t, new_folder("snapshot"))
+    # An opened table keeps its list of files, whatever is added later.
+    opened = {name: t[name] for name in SOURCE_TABLES}
+    dangling = dangling_references(*(opened[n] for n in ("loan", "asset_copy", "volume", "bib", "patron", "patron_address", "hold", "org_unit")))
+    dangling.coalesce(1).write.parquet(new_folder("dangling_references"))
+    mined = MinedRecords(spark, f"{out_root.rstrip('/')}/{request.prefix}/{MINED}").refresh(opened["bib"])
+    quarantined(mined).write.parquet(new_folder("marc_quarantine"))
+    return opened | {MINED: mined}
+
+
 def run_export(
     t: Mapping[str, DataFrame],
     request: ExportRequest,
@@ -75,6 +104,7 @@ def run_export(
     """Run one export and return its manifest.
 
     ``scope`` holds the unit ids to cover in place of the units that the request names.
+    ``t`` may be what ``prepare_sources`` returned; otherwise that is done first.
 
     ``after_write`` is called with each entity name once its files are
     written; an exception from it (or from any write) stops the run before the
@@ -82,11 +112,8 @@ def run_export(
     """
     spark = t["org_unit"].sparkSession
     run_date = request.as_of.strftime("%Y-%m-%d")
-    if request.stage_sources:
-        # One consistent copy of every source for all five extracts (a live
-        # database changes while a run reads it).
-        folder = sinks.run_dir(out_root, request.prefix, "sources", "snapshot", run_date)
-        t = stage_snapshot(t, f"{folder}/seq={sinks.next_run_seq(spark, folder)}")
+    if MINED not in t:
+        t = prepare_sources(t, request, out_root)
     scope = org_scope(t["org_unit"], request.names, request.descendants) if scope is None else scope
     key = scope_key(scope, request.prefix).first()["scope_key"]
     job_type, since = state.plan(key, request.as_of, request.forced_full)
@@ -140,8 +167,10 @@ def export_systems(
     Each system has its own folder under ``out_root`` and its own watermark. One
     that fails keeps its old watermark and does not stop the others; the errors
     are raised together at the end. ``at_once`` systems run side by side, so that
-    the cluster has work while a small one plans its next step.
+    the cluster has work while a small one plans its next step. The sources are
+    opened, checked and mined once for all of them.
     """
+    t = prepare_sources(t, request, out_root)
 
     def export(system: int, scope: DataFrame) -> DataFrame:
         written = (lambda entity: after_write(system, entity)) if after_write else None

@@ -22,6 +22,7 @@ from shelfwise.functions.times import render_timestamp, ts_lit
 from shelfwise.operators import catalog, changes, circulation, holds, patrons
 from shelfwise.operators.catalog import AUTHOR_LENGTH, TITLE_LENGTH
 from shelfwise.operators.scope import branch_names, org_scope, org_system
+from shelfwise.plans.mined import MINED
 from shelfwise.plans.window import RunWindow
 from shelfwise.session import written
 
@@ -80,8 +81,13 @@ def _isbn_text(bib_field: DataFrame, bibs: DataFrame) -> DataFrame:
     return catalog.bib_isbns(fields).select("bibid", F.col("text").alias("isbn"))
 
 
-def _mined_text(bib: DataFrame, bibs: DataFrame) -> DataFrame:
-    mined = catalog.mined_marc(restrict(bib, "id", bibs, "bibid"))
+def _mined_text(t: Mapping[str, DataFrame], bibs: DataFrame) -> DataFrame:
+    """Mined fields of ``bibs``: the run's stored ones if there are any, else parsed now."""
+    stored = t.get(MINED)
+    if stored is not None:
+        mined = restrict(stored, "bibid", bibs, "bibid")
+    else:
+        mined = catalog.mined_marc(restrict(t["bib"], "id", bibs, "bibid"))
     return mined.select(
         "bibid",
         render_list(F.col("upcs")).alias("upc"),
@@ -100,7 +106,7 @@ def bibs_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow | None =
     )
     out = (
         bibs.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
-        .join(_mined_text(t["bib"], bibs), "bibid", "left")
+        .join(_mined_text(t, bibs), "bibid", "left")
         .join(summary, "bibid", "left")
     )
     return out.select(
@@ -135,7 +141,7 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
     stats = circulation.item_loan_stats(loans, w.as_of).withColumnRenamed("copy_id", "copyid")
     out = (
         base.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
-        .join(_mined_text(t["bib"], bibs).select("bibid", "upc"), "bibid", "left")
+        .join(_mined_text(t, bibs).select("bibid", "upc"), "bibid", "left")
         .join(stats, "copyid", "left")
     )
     return out.select(
