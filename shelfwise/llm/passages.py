@@ -9,8 +9,8 @@ Comparing all windows would shuffle the corpus many times over, so each window
 names one anchor, the run of ``GRAM`` words in it with the lowest hash; equal
 windows name equal anchors. Anchors that occur only once rule out their windows.
 What is left is compared window by window. Exact copies of a text need no
-comparison: all but the first lose every word that a window covers. Counting is
-done on partial results per task and hot anchors are joined, never gathered.
+comparison: all but the first lose every word that a window covers. Anchors are
+shuffled once; the rows of a hot one are read in a stream that Spark can spill.
 
 Defined results: null text has no words; a text shorter than a window keeps all
 its words. Rows that repeat an id and a text are one document and each get its
@@ -24,7 +24,7 @@ import hashlib
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import add_columns, pinned, read_documents
@@ -113,9 +113,8 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     listed = add_columns(docs.select("text_hash", "text"), ["text"], "anchor array<long>, place array<int>", compute, ["text"])
     places = listed.select("text_hash", F.explode(F.arrays_zip("anchor", "place")).alias("at")).select("text_hash", "at.*")
     # Copies of a text have their anchors in the same places, so they count once.
-    seen = places.select("anchor", F.xxhash64("text_hash", "place").alias("at"))
-    repeated = seen.groupBy("anchor").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low != high").select("anchor")
-    holders = places.select("text_hash", "anchor").join(repeated, "anchor", "left_semi")
+    together, at = Window.partitionBy("anchor"), F.struct("text_hash", "place")
+    holders = places.withColumn("low", F.min(at).over(together)).withColumn("high", F.max(at).over(together)).where("low != high")
     return holders.groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors"))
 
 
