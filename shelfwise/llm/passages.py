@@ -9,8 +9,8 @@ Comparing all windows would shuffle the corpus many times over, so each window
 names one anchor, the run of ``GRAM`` words in it with the lowest hash; equal
 windows name equal anchors. Anchors that occur only once rule out their windows.
 What is left is compared window by window. Exact copies of a text need no
-comparison: all but the first lose every word that a window covers. Anchors are
-shuffled once; the rows of a hot one are read in a stream that Spark can spill.
+comparison: all but the first lose every word that a window covers. Anchors and
+windows are shuffled once each; Spark can spill the rows of a hot one.
 
 Defined results: null text has no words; a text shorter than a window keeps all
 its words. Rows that repeat an id and a text are one document and each get its
@@ -128,8 +128,8 @@ def later_windows(texts: DataFrame) -> DataFrame:
     listed = add_columns(texts, ["text", "anchors"], kinds, compute, ["text", "anchors"])
     windows = listed.select("doc_id", "text_hash", F.explode(F.arrays_zip("first", "second", "start")).alias("at"))
     windows = windows.select(F.struct("doc_id", "text_hash", "at.start").alias("place"), "at.first", "at.second")
-    earliest = windows.groupBy("first", "second").agg(F.min("place").alias("origin"), F.max("place").alias("latest"))
-    later = windows.join(earliest.where("origin != latest"), ["first", "second"]).where("place != origin")
+    earliest = F.min("place").over(Window.partitionBy("first", "second"))
+    later = windows.withColumn("origin", earliest).where("place != origin")
     return later.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.start").alias("starts"))
 
 
