@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import add_columns, pinned, read_documents
+from shelfwise.llm.batches import add_columns, read_documents
+from shelfwise.session import written
 
 WINDOW = 20
 GRAM = 8
@@ -113,8 +114,9 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     listed = add_columns(docs.select("text_hash", "text"), ["text"], "anchor array<long>, place array<int>", compute, ["text"])
     places = listed.select("text_hash", F.explode(F.arrays_zip("anchor", "place")).alias("at")).select("text_hash", "at.*")
     # Copies of a text have their anchors in the same places, so they count once.
-    together, at = Window.partitionBy("anchor"), F.struct("text_hash", "place")
-    holders = places.withColumn("low", F.min(at).over(together)).withColumn("high", F.max(at).over(together)).where("low != high")
+    together = Window.partitionBy("anchor")
+    apart = lambda name: F.min(name).over(together) != F.max(name).over(together)
+    holders = places.withColumn("repeated", apart("text_hash") | apart("place")).where("repeated")
     return holders.groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors"))
 
 
@@ -127,10 +129,10 @@ def later_windows(texts: DataFrame) -> DataFrame:
     kinds = "first array<long>, second array<long>, start array<int>"
     listed = add_columns(texts, ["text", "anchors"], kinds, compute, ["text", "anchors"])
     windows = listed.select("doc_id", "text_hash", F.explode(F.arrays_zip("first", "second", "start")).alias("at"))
-    windows = windows.select(F.struct("doc_id", "text_hash", "at.start").alias("place"), "at.first", "at.second")
-    earliest = F.min("place").over(Window.partitionBy("first", "second"))
-    later = windows.withColumn("origin", earliest).where("place != origin")
-    return later.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.start").alias("starts"))
+    windows = windows.select("doc_id", "text_hash", "at.*")
+    in_order = Window.partitionBy("first", "second").orderBy("doc_id", "text_hash", "start")
+    later = windows.withColumn("nth", F.row_number().over(in_order)).where("nth > 1")
+    return later.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     originals = docs.where("text IS NOT NULL").groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
     wanted = repeated_anchors(docs).join(originals, "text_hash")
-    texts = pinned(docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
+    texts = written(docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]), "passages")
     cut = texts.drop("anchors").join(later_windows(texts), ["doc_id", "text_hash"])
 
     def compute(values: list[str], starts: list[list[int]]) -> list[list]:
