@@ -329,3 +329,23 @@ def hold_service_by_branch(hold: DataFrame, org_unit: DataFrame, as_of: datetime
         *keys, "branch", "holds", "filled", "cancelled", "expired", "still_open",
         (F.col("median") / DAY_MICROS).alias("median_wait_days"),
     )
+
+
+def lending_balance(loan: DataFrame, asset_copy: DataFrame, volume: DataFrame, org_unit: DataFrame) -> DataFrame:
+    """Loans that each system lent to and borrowed from every other one, per UTC year.
+
+    The lender is the system that owns the copy's volume, the borrower that of the
+    lending unit; deleted flags do not matter. Each pair has two rows a year.
+    """
+    systems = org_system(org_unit).filter(F.col("system_id").isNotNull())
+    system = lambda unit, name: systems.select(F.col("id").alias(unit), F.col("system_id").alias(name))
+    volumes = volume.select(F.col("id").alias("call_number"), "owning_lib").join(system("owning_lib", "lender"), "owning_lib")
+    copies = asset_copy.select(F.col("id").alias("target_copy"), "call_number").join(volumes, "call_number")
+    loans = loan.select("id", "target_copy", "circ_lib", F.year("xact_start").alias("year")).join(system("circ_lib", "borrower"), "circ_lib")
+    between = loans.join(copies, "target_copy").filter("lender != borrower").dropDuplicates(["id"])
+    pairs = between.groupBy("year", "lender", "borrower").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    lent = pairs.select("year", F.col("lender").alias("system_id"), F.col("borrower").alias("partner_id"), F.col("n").alias("lent"), none.alias("borrowed"))
+    borrowed = pairs.select("year", F.col("borrower").alias("system_id"), F.col("lender").alias("partner_id"), none.alias("lent"), F.col("n").alias("borrowed"))
+    totals = lent.unionByName(borrowed).groupBy("year", "system_id", "partner_id").agg(F.sum("lent").alias("lent"), F.sum("borrowed").alias("borrowed"))
+    return totals.withColumn("balance", F.col("lent") - F.col("borrowed"))

@@ -366,6 +366,11 @@ def top_titles_per_system(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_titles_per_system(t["loan"], t["asset_copy"], t["volume"], t["org_unit"], W.as_of)
 
 
+def lending_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.lending_balance(t["loan"], t["asset_copy"], t["volume"], t["org_unit"])
+
+
 def monthly_circulation_by_branch(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return reports.monthly_circulation_by_branch(t["loan"], t["org_unit"])
