@@ -4,10 +4,14 @@ Stretches of a document that hold enough words of a notice are aligned with it:
 words that occur once in both are anchors, the longest run of anchors in the
 same order stays, and the gaps between them are aligned in the same way. The
 share of the notice's words that find a partner is its coverage. Small changes
-of wording, names or punctuation therefore cost little.
+of wording or punctuation therefore cost little. The words that tell a license
+from others (its name, version and variant) have to be there unchanged; they
+stand in double brackets.
 
 A license has several templates: the sentences that name it, the headers that it
-asks for in source files, and its full text, from ``license_texts``.
+asks for in source files, and its full text, from ``license_texts``. Licenses
+declared in a ``SPDX-License-Identifier`` line are read from it, whatever their
+name.
 
 Defined results: words are compared in lower case without punctuation. Null and
 empty texts hold no notice. Each notice in a document gets a row, repeated ones
@@ -32,19 +36,24 @@ from pyspark.sql import functions as F
 from shelfwise.llm.batches import add_columns, read_documents
 
 WORD = re.compile(r"\w+")
+#: Words of a notice that have to stand in the text as they are.
+NAMING = re.compile(r"\[\[(.+?)\]\]")
+#: A declared license expression: names joined by AND, OR or WITH, perhaps in parentheses.
+DECLARED = re.compile(r"\bSPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
 
 #: The GNU licenses by name, words before "General" in it, and version.
 GNU = [
-    ("AGPL-3.0", "Affero ", "3"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"),
+    ("AGPL-3.0", "Affero ", "3"), ("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"),
     ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
 ]
 GNU_HEADERS = [
-    "licensed under the GNU {kind}General Public License, version {version}",
-    "under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version {version} of the License",
-    "under the terms of the GNU {kind}General Public License version {version} as published by the Free Software Foundation",
-    "is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version. "
+    "licensed under the [[GNU {kind}General Public]] License, [[version {version}]]",
+    "licensed under the [[GNU {kind}General Public]] License [[v{version}]]",
+    "under the terms of the [[GNU {kind}General Public]] License as published by the Free Software Foundation, either [[version {version}]] of the License",
+    "under the terms of the [[GNU {kind}General Public]] License [[version {version}]] as published by the Free Software Foundation",
+    "is free software; you can redistribute it and/or modify it under the terms of the [[GNU {kind}General Public]] License as published by the Free Software Foundation; either [[version {version}]] of the License, or (at your option) any later version. "
     "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details.",
-    "is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License version {version} as published by the Free Software Foundation. "
+    "is free software; you can redistribute it and/or modify it under the terms of the [[GNU {kind}General Public]] License [[version {version}]] as published by the Free Software Foundation. "
     "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details.",
 ]
 CREATIVE_COMMONS = {
@@ -54,30 +63,34 @@ CREATIVE_COMMONS = {
 
 #: The notices that common licenses ask to be placed in a work, or are usually named by.
 NOTICES = {
+    "Apache": ["Released under the [[Apache]] License"],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 '
+        "Licensed under the [[Apache]] License, Version [[2.0]]",
+        'Licensed under the [[Apache]] License, Version [[2.0]] (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 '
         'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
         "See the License for the specific language governing permissions and limitations under the License.",
     ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
-    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"],
-    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0 which is available at"],
-    "MIT": ["Released under the MIT License"],
+    "BSD": [
+        "Released under the [[BSD]] License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ],
+    "BSL-1.0": ["Distributed under the [[Boost]] Software License, Version [[1.0]]"],
+    "EPL-1.0": ["made available under the terms of the [[Eclipse]] Public License [[v1.0]] which accompanies this distribution"],
+    "EPL-2.0": ["made available under the terms of the [[Eclipse]] Public License [[2.0]] which is available at"],
+    "MIT": ["Released under the [[MIT]] License"],
     "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-1.1": [
-        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License',
+        'The contents of this file are subject to the [[Mozilla]] Public License Version [[1.1]] (the "License"); you may not use this file except in compliance with the License',
     ],
     "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "This Source Code Form is subject to the terms of the [[Mozilla]] Public License, v. [[2.0]]",
+        "This Source Code Form is subject to the terms of the [[Mozilla]] Public License, v. [[2.0]]. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
     **{name: [header.format(kind=kind, version=version) for header in GNU_HEADERS] for name, kind, version in GNU},
     **{
         f"CC-{short}-4.0": [
-            f"{'Licensed' if short == 'BY-NC' else 'This work is licensed'} under CC {short} 4.0",
-            f"licensed under a Creative Commons {long} 4.0 International License",
+            f"Licensed under [[CC {short} 4.0]]",
+            f"licensed under a [[Creative Commons {long} 4.0]] International License",
         ]
         for short, long in CREATIVE_COMMONS.items()
     },
@@ -96,6 +109,20 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def declared(text: str) -> Iterator[tuple[str, int, int]]:
+    """(license, first word, end) of each license that ``text`` declares; exceptions after WITH are none."""
+    read = place = 0
+    for line in DECLARED.finditer(text):
+        before = ""
+        for name in re.finditer(r"[\w.+-]+", line[1]):
+            start = line.start(1) + name.start()
+            if name[0] not in ("AND", "OR", "WITH") and before != "WITH" and (size := len(words_of(name[0]))):
+                place += len(words_of(text[read:start]))
+                yield re.sub(r"(-only|-or-later|\+)?[.-]*$", "", name[0], count=1), place, place + size
+                read, place = start + len(name[0]), place + size
+            before = name[0]
+
+
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs that rises in both places; ``pairs`` rise in the first."""
     tops: list[int] = []
@@ -137,8 +164,10 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
 class Template:
     """The words of a notice, prepared for comparison."""
 
-    def __init__(self, name: str, words: list[str], terms: dict[str, int], coverage: float):
+    def __init__(self, name: str, words: list[str], naming: list[list[str]], terms: dict[str, int], coverage: float):
         self.name, self.words = name, words
+        #: Runs of words that have to stand in the text as they are.
+        self.naming = [[terms[w] for w in run] for run in naming]
         self.least, self.room = int(np.ceil(coverage * len(words))), len(words) + len(words) // 4
         #: How often each term occurs; the last place is for words of no notice.
         self.counts = np.bincount([terms[w] for w in words], minlength=len(terms) + 1)
@@ -146,6 +175,22 @@ class Template:
         for k, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << k
 
+    def named(self, ids: np.ndarray) -> list[np.ndarray]:
+        """The places of each naming run in a text, and one beyond its end."""
+        found = []
+        for run in self.naming:
+            size = max(len(ids) - len(run) + 1, 0)
+            equal = np.logical_and.reduce([ids[k : k + size] == term for k, term in enumerate(run)])
+            found.append(np.append(np.flatnonzero(equal), len(ids) + self.room))
+        return found
+
+    def holds_names(self, named: list[np.ndarray], start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray | bool:
+        """Whether every naming run stands between ``start`` and ``end``."""
+        held = True
+        for run, places in zip(self.naming, named):
+            held = held & (places[np.searchsorted(places, start)] + len(run) <= end)
+        return held
+
     def starts(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where stretches of ``room`` words begin that hold enough of the notice's words, each as often as it has them."""
         held = places[self.counts[ids[places]] > 0]
@@ -171,10 +216,13 @@ class Template:
                 rest = (rest + hit | rest - hit) & full
         return len(self.words) - rest.bit_count()
 
-    def find(self, words: list[str], starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(matched words, first word, end) of each place of the notice."""
-        free = 0
-        for start in starts.tolist():
+    def find(self, words: list[str], ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(matched words, first word, end) of each place of the notice; ``places`` are those of words of any notice."""
+        free, named = 0, self.named(ids)
+        if any(len(found) == 1 for found in named):
+            return
+        starts = self.starts(ids, places)
+        for start in starts[self.holds_names(named, starts, starts + self.room)].tolist() if named else starts.tolist():
             if start < free:
                 continue
             missing = self.least - self.common(words[start : start + self.room])
@@ -185,7 +233,7 @@ class Template:
             if len(pairs) >= self.least and pairs[0][1]:
                 start += pairs[0][1]
                 pairs = max([(i, j - pairs[0][1]) for i, j in pairs], align(self.words, words[start : start + self.room]), key=len)
-            if len(pairs) >= self.least:
+            if len(pairs) >= self.least and self.holds_names(named, start + pairs[0][1], start + pairs[-1][1] + 1):
                 start, free = start + pairs[0][1], start + pairs[-1][1] + 1
                 yield len(pairs), start, free
 
@@ -194,18 +242,18 @@ class Scanner:
     """Finds notices in texts."""
 
     def __init__(self, notices: dict[str, list[str]], coverage: float):
-        listed = [(name, words_of(text)) for name, texts in sorted(notices.items()) for text in texts]
-        self.terms = {w: i for i, w in enumerate(sorted({w for _, words in listed for w in words}))}
-        self.templates = [Template(name, words, self.terms, coverage) for name, words in listed]
+        listed = [(name, words_of(text), [words_of(run) for run in NAMING.findall(text)]) for name, texts in sorted(notices.items()) for text in texts]
+        self.terms = {w: i for i, w in enumerate(sorted({w for _, words, _ in listed for w in words}))}
+        self.templates = [Template(name, words, naming, self.terms, coverage) for name, words, naming in listed]
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(notice, coverage, first word, end) of each notice in ``text``."""
         words = words_of(text)
         ids = np.fromiter(map(self.terms.get, words, repeat(len(self.terms))), np.int64, len(words))
         places = np.flatnonzero(ids < len(self.terms))
-        found = []
+        found = [(end - start, 1.0, name, start, end) for name, start, end in declared(text or "")]
         for template in self.templates:
-            for matched, start, end in template.find(words, template.starts(ids, places)):
+            for matched, start, end in template.find(words, ids, places):
                 found.append((matched, matched / len(template.words), template.name, start, end))
         kept, taken = [], bytearray(len(words))
         for one in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):

@@ -51,3 +51,55 @@ def test_finds_every_planted_notice(spark, data_dir):
     held = spark.read.parquet(f"{root}/documents.parquet").where("text LIKE '%Released under the MIT License.%'")
     found = licenses.document_licenses(spark, root).where("license = 'MIT'")
     assert held.join(found, "doc_id", "left_anti").count() == 0
+
+
+def test_names_the_license_that_the_text_names():
+    scanner = licenses.Scanner(licenses.templates(), 0.8)
+    cases = {
+        "Released under the BSD License.": ["BSD"],
+        "Released under the Apache License.": ["Apache"],
+        "released under the license of the university": [],
+        "This work is licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "This work is licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "Licensed under the GNU General Public License, version 1": ["GPL-1.0"],
+        "Licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "Licensed under the GNU Affero General Public License, version 2": [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0) */": ["MIT", "GPL-2.0"],
+        "SPDX-License-Identifier: EUPL-1.2.\nAND so on": ["EUPL-1.2"],
+        "SPDX-License-Identifier: ": [],
+    }
+    assert {text: [found[0] for found in scanner.scan(text)] for text in cases} == cases
+
+
+def test_agrees_with_a_search_of_every_stretch():
+    """A notice is there when some stretch holds its naming words and enough of its words in order."""
+    notices = {name: texts[:1] for name, texts in licenses.NOTICES.items() if len(licenses.words_of(texts[0])) < 12}
+    scanners = {name: licenses.Scanner({name: texts}, 0.8) for name, texts in notices.items()}
+    chance = random.Random(8)
+
+    def in_order(notice, text):
+        row = [0] * (len(text) + 1)
+        for x in notice:
+            above, row = row, [0]
+            for j, y in enumerate(text):
+                row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        return row[-1]
+
+    for _ in range(1500):
+        words = licenses.words_of(chance.choice(list(notices.values()))[0])
+        for _ in range(chance.randint(0, 3)):
+            k = chance.randrange(len(words))
+            words[k : k + 1] = chance.choice([[], ["other"], [words[k], "new"], [chance.choice(["mit", "bsd", "apache", "3", "2", "lesser", "nc"])]])
+            words = words or ["none"]
+        text = ["before", *words, "after"]
+        for name, scanner in scanners.items():
+            notice, naming = licenses.words_of(notices[name][0]), [licenses.words_of(run) for run in licenses.NAMING.findall(notices[name][0])]
+            room, expected = scanner.templates[0].room, False
+            for start in range(len(text)):
+                for end in range(start + 1, min(start + room, len(text)) + 1):
+                    part = text[start:end]
+                    named = all(any(part[k : k + len(run)] == run for k in range(len(part))) for run in naming)
+                    expected |= named and part[0] in notice and part[-1] in notice and in_order(notice, part) >= scanner.templates[0].least
+            assert bool(scanner.scan(" ".join(text))) == expected, (name, text)
