@@ -4,14 +4,15 @@ The test items are indexed, not the corpus: a BM25 inverted index whose
 postings lie in blocks with the highest impact of each. Every passage of every
 document is a query against it. Block-max WAND skips items that cannot reach
 the threshold, and returns all that do. A found item counts as leaked when the
-document also holds it as a whole, by runs of five words, and its question and
-its answer each, by words in order. One changed word breaks five runs, which a
-short answer may not have; in order, it costs no more than itself.
+document also holds it as a whole, and its question and its answer each, by runs
+of five words or by words in order. One changed word breaks five runs, which a
+short item may not have; in order, it costs no more than itself.
 
 Items are cut into segments that fit between two passage starts, so a copied
 segment always lies whole in one passage and scores 1 there. The index is sent
 to the tasks in blocks of items of bounded size; each block is one pass over
-the documents.
+the documents. Term weights count the segments of all items, so an item scores
+the same whichever others share its block.
 
 Defined results: words are compared in lower case without punctuation. A null
 or empty document leaks nothing; null or empty items are never found. Repeated
@@ -25,13 +26,15 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import add_columns, free_name, read_documents
+from shelfwise.llm.batches import add_columns, free_name, pinned, read_documents
 
 #: Words in an indexed segment at most; passages are twice as long and start this far apart.
 SEGMENT = 64
@@ -99,20 +102,14 @@ class Item:
         border count only where that helps.
         """
         held = [len(part & document[length]) for length, part in self.parts]
+        edits = [fewest_edits(part, words) if n < len(all_runs) else 0 for part, n, (_, all_runs) in zip(self.words, held, self.parts)]
         length, whole = self.whole
         apart = sum(held) / sum(len(part) for _, part in self.parts)
-        if max(apart, len(whole & document[length]) / len(whole)) < least:
+        in_order = 1 - sum(edits) / sum(map(len, self.words))
+        if max(apart, len(whole & document[length]) / len(whole), in_order) < least:
             return None
-        shares = []
-        for part, n, (_, all_runs) in zip(self.words, held, self.parts):
-            share = n / len(all_runs) if part else 1.0
-            if share < 1:
-                edits = fewest_edits(part, words)
-                share = max(share, 1 - edits / len(part))
-                if share < least and edits > 1:
-                    return None
-            shares.append(share)
-        return shares
+        shares = [max(n / len(runs), 1 - e / len(part)) if part else 1.0 for part, n, e, (_, runs) in zip(self.words, held, edits, self.parts)]
+        return shares if all(share >= least or e <= 1 for share, e in zip(shares, edits)) else None
 
 
 class Cursor:
@@ -142,24 +139,43 @@ class Cursor:
         return self.blocks[k], last
 
 
+def segments_of(words: list[str]) -> list[list[str]]:
+    """``words`` in as few even parts as keep to ``SEGMENT`` words."""
+    parts = -(-len(words) // SEGMENT)
+    return [words[len(words) * k // parts : len(words) * (k + 1) // parts] for k in range(parts)]
+
+
+class Counts(NamedTuple):
+    """How many segments hold each term, how many there are, and their mean length."""
+
+    held: dict[str, int]
+    segments: int
+    mean: float
+
+
 class Index:
-    """BM25 impacts of item segments, scaled so that a segment scores 1 against itself."""
+    """BM25 impacts of item segments, scaled so that a segment scores 1 against itself.
 
-    def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75):
+    ``counts`` are those of the collection that the items belong to; without
+    them, the items are the whole collection.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str]], counts: Counts | None = None, k1: float = 1.2, b: float = 0.75):
         self.items = [Item(*item) for item in items if words_of(item[1] + " " + item[2])]
         texts = [words_of(f"{q} {a}") for _, q, a in items if words_of(q + " " + a)]
         self.owner: list[int] = []
         segments: list[Counter] = []
         for k, words in enumerate(texts):
-            for part in np.array_split(np.arange(len(words)), -(-len(words) // SEGMENT)):
+            for part in segments_of(words):
                 self.owner.append(k)
-                segments.append(Counter(words[i] for i in part))
-        held = Counter(term for s in segments for term in s)
-        idf = {t: np.log1p((len(segments) - n + 0.5) / (n + 0.5)) for t, n in held.items()}
-        mean = sum(s.total() for s in segments) / max(len(segments), 1)
+                segments.append(Counter(part))
+        if counts is None:
+            held = Counter(term for s in segments for term in s)
+            counts = Counts(held, len(segments), sum(s.total() for s in segments) / max(len(segments), 1))
+        idf = {t: np.log1p((counts.segments - n + 0.5) / (n + 0.5)) for t, n in counts.held.items()}
         listed: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for k, segment in enumerate(segments):
-            norm = k1 * (1 - b + b * segment.total() / mean)
+            norm = k1 * (1 - b + b * segment.total() / counts.mean)
             impacts = {t: idf[t] * n * (k1 + 1) / (n + norm) for t, n in segment.items()}
             whole = sum(impacts.values())
             for term, impact in impacts.items():
@@ -241,18 +257,31 @@ class Index:
         return [(i.item_id, score, *shares) for i, score, shares in checked if shares]
 
 
-def indexes(items: DataFrame, size: int = INDEXED_ITEMS) -> list[Index]:
-    """Indexes of up to ``size`` items each; items have item_id, text and perhaps answer."""
+def counted_items(items: DataFrame) -> tuple[DataFrame, int, float]:
+    """Items as question and answer, each with the segment counts of its terms; number and mean length of all segments."""
+
+    def parts(texts: list[str | None], answers: list[str | None]) -> list[list]:
+        pairs = [(t or "", a) if a else question_and_answer(t or "") for t, a in zip(texts, answers)]
+        return [[q for q, _ in pairs], [a for _, a in pairs], [segments_of(words_of(f"{q} {a}")) for q, a in pairs]]
+
     answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
-    rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"), answer.alias("answer")).orderBy("item_id", "text")
-    blocks: list[Index] = []
-    waiting: list[tuple[int, str, str]] = []
-    for row in rows.toLocalIterator():
-        waiting.append((row.item_id, *((row.text, row.answer) if row.answer else question_and_answer(row.text))))
-        if len(waiting) == size:
-            blocks.append(Index(waiting))
-            waiting = []
-    return [*blocks, *([Index(waiting)] if waiting or not blocks else [])]
+    rows = items.select("item_id", "text", answer.alias("given"), F.monotonically_increasing_id().alias("row"))
+    rows = pinned(add_columns(rows, ["text", "given"], "question string, answer string, segments array<array<string>>", parts))
+    segments = rows.select(F.explode("segments").alias("words"))
+    total = segments.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("mean")).first()
+    held = segments.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    terms = rows.select("row", F.explode(F.array_distinct(F.flatten("segments"))).alias("term")).join(held, "term")
+    counts = terms.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("held"))
+    return rows.join(counts, "row").select("item_id", "question", "answer", "held"), total.n, total.mean
+
+
+def indexes(items: DataFrame, size: int = INDEXED_ITEMS) -> Iterator[Index]:
+    """Indexes of up to ``size`` items each, one after another; items have item_id, text and perhaps answer."""
+    counted, segments, mean = counted_items(items)
+    rows = counted.orderBy("item_id", "question", "answer").toLocalIterator()
+    while block := list(islice(rows, size)):
+        held = {term: n for row in block for term, n in row.held.items()}
+        yield Index([(row.item_id, row.question, row.answer) for row in block], Counts(held, segments, mean))
 
 
 def find_leaks(

@@ -35,11 +35,13 @@ def test_finds_copied_items_and_leaves_clean_documents(spark, table):
 
 def test_one_changed_word_hides_no_item():
     question = f"Every river has its own name, its own spring and its own colour on this map. {QUESTION}"
+    for asked, answer in [(question, ANSWER), (QUESTION, ANSWER), ("Which river is the longest one in the north?", "The silver river.")]:
+        index = benchmarks.Index([(1, asked, answer)])
+        words = benchmarks.words_of(f"{asked} {answer}")
+        for k in range(len(words)):
+            changed = " ".join([*words[:k], "changed", *words[k + 1 :]])
+            assert [leak[0] for leak in index.leaks(changed, 0.6, 0.8)] == [1]
     index = benchmarks.Index([(1, question, ANSWER)])
-    words = benchmarks.words_of(f"{question} {ANSWER}")
-    for k in range(len(words)):
-        changed = " ".join([*words[:k], "changed", *words[k + 1 :]])
-        assert [leak[0] for leak in index.leaks(changed, 0.6, 0.8)] == [1]
     assert index.leaks(question, 0.6, 0.8) == []
     assert index.leaks(f"{ANSWER} {question}", 0.6, 0.8)[0][2:] == (1, 1)
 
@@ -58,7 +60,14 @@ def test_fewest_edits_match_filling_the_whole_table():
 
 def test_several_index_blocks_find_the_same(spark, table):
     items = spark.createDataFrame([(i, f"{QUESTION} number{i} {ANSWER}") for i in range(5)], "item_id long, text string")
-    assert len(benchmarks.indexes(items, 2)) == 3
+    assert len(list(benchmarks.indexes(items, 2))) == 3
+    text = f"{QUESTION} number3 changed {ANSWER} {QUESTION}"
+    scores = [sorted(leak[:2] for index in benchmarks.indexes(items, size) for leak in index.leaks(text, 0.2, 0.8)) for size in (1, 2, 5)]
+    assert [item for item, _ in scores[0]] == list(range(5))
+    for other in scores[1:]:
+        assert [item for item, _ in other] == list(range(5))
+        assert max(abs(x - y) for (_, x), (_, y) in zip(scores[0], other)) < 1e-9
+    assert list(benchmarks.indexes(items.where("false"))) == []
 
 
 def test_documents_with_planted_items(spark, data_dir):
