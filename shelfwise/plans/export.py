@@ -31,6 +31,7 @@ from shelfwise.operators.scope import org_scope, org_system, scope_key
 from shelfwise.plans import extracts
 from shelfwise.plans.mined import MINED, MinedRecords, quarantined
 from shelfwise.plans.state import RunState
+from shelfwise.plans.usage import ITEM_USAGE, PATRON_USAGE, LoanUsage
 from shelfwise.plans.window import STATE_PREFIX, RunWindow
 from shelfwise.sources import SOURCE_TABLES, sinks, stage_snapshot
 
@@ -55,6 +56,8 @@ class ExportRequest:
     prefix: str = STATE_PREFIX
     compress: bool = False
     stage_sources: bool = False
+    #: Keep loan statistics from run to run; needs the log of loan changes.
+    keep_usage: bool = False
 
 
 def write_extract(df: DataFrame, entity: str, path: str, compress: bool) -> int:
@@ -71,7 +74,8 @@ def prepare_sources(t: Mapping[str, DataFrame], request: ExportRequest, out_root
     """The sources as they are now, for all exports of a run, with the mined catalogue fields.
 
     Writes, beside the exports: counts of dangling references, and the catalogue
-    records that could not be parsed. Mined fields are kept from run to run.
+    records that could not be parsed. Mined fields are kept from run to run, and
+    so are loan statistics if the request says so.
     """
     spark = t["org_unit"].sparkSession
     run_date = request.as_of.strftime("%Y-%m-%d")
@@ -80,6 +84,7 @@ def prepare_sources(t: Mapping[str, DataFrame], request: ExportRequest, out_root
         folder = sinks.run_dir(out_root, request.prefix, "sources", entity, run_date)
         return f"{folder}/seq={sinks.next_run_seq(spark, folder)}"
 
+    log = t["loan_change"] if request.keep_usage else None
     if request.stage_sources:
         # One consistent copy (a live database changes while a run reads it).
         t = stage_snapshot(t, new_folder("snapshot"))
@@ -89,7 +94,12 @@ def prepare_sources(t: Mapping[str, DataFrame], request: ExportRequest, out_root
     dangling.coalesce(1).write.parquet(new_folder("dangling_references"))
     mined = MinedRecords(spark, f"{out_root.rstrip('/')}/{request.prefix}/{MINED}").refresh(opened["bib"])
     quarantined(mined).write.parquet(new_folder("marc_quarantine"))
-    return opened | {MINED: mined}
+    opened[MINED] = mined
+    if log is not None:
+        usage = LoanUsage(spark, f"{out_root.rstrip('/')}/{request.prefix}/usage")
+        usage.refresh(opened["loan"], log, request.as_of)
+        opened |= {ITEM_USAGE: usage.items(request.as_of), PATRON_USAGE: usage.patrons(request.as_of)}
+    return opened
 
 
 def run_export(

@@ -23,6 +23,7 @@ from shelfwise.operators import catalog, changes, circulation, holds, patrons
 from shelfwise.operators.catalog import AUTHOR_LENGTH, TITLE_LENGTH
 from shelfwise.operators.scope import branch_names, org_scope, org_system
 from shelfwise.plans.mined import MINED
+from shelfwise.plans.usage import ITEM_USAGE, PATRON_USAGE
 from shelfwise.plans.window import RunWindow
 from shelfwise.session import written
 
@@ -137,8 +138,12 @@ def items_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> Data
         .join(branch_names(org, "owning_lib", "owning_branch"), "owning_lib", "inner")
     )
     bibs = pin(base.select("bibid").distinct())
-    loans = restrict(t["loan"], "target_copy", ids)
-    stats = circulation.item_loan_stats(loans, w.as_of).withColumnRenamed("copy_id", "copyid")
+    stored = t.get(ITEM_USAGE)
+    if stored is None:
+        stats = circulation.item_loan_stats(restrict(t["loan"], "target_copy", ids), w.as_of)
+    else:
+        stats = restrict(stored, "copy_id", ids)
+    stats = stats.withColumnRenamed("copy_id", "copyid")
     out = (
         base.join(_isbn_text(t["bib_field"], bibs), "bibid", "left")
         .join(_mined_text(t, bibs).select("bibid", "upc"), "bibid", "left")
@@ -197,15 +202,19 @@ def circs_rows(
 
 def patrons_rows(t: Mapping[str, DataFrame], ids: DataFrame, w: RunWindow) -> DataFrame:
     """Patron rows for the patron ids in ``ids(id)``; a patron whose home unit
-    is unknown yields no row. Usage reads the whole loan and activity history
-    of just these patrons."""
+    is unknown yields no row. Usage comes from the run's stored statistics if it
+    has any, else from the whole loan history of just these patrons."""
     people = restrict(t["patron"], "id", ids).select(
         F.col("id").alias("patronid"), "home_ou", "barred", "deleted", "active", "create_date",
         "expire_date",
     )
     homes = branch_names(t["org_unit"], "home_ou", "patron_branch")
-    loans = restrict(t["loan"], "usr", ids)
-    stats = circulation.patron_loan_stats(loans, w.as_of).withColumnRenamed("usr", "patronid")
+    stored = t.get(PATRON_USAGE)
+    if stored is None:
+        stats = circulation.patron_loan_stats(restrict(t["loan"], "usr", ids), w.as_of)
+    else:
+        stats = restrict(stored, "usr", ids)
+    stats = stats.withColumnRenamed("usr", "patronid")
     activity = circulation.patron_last_activity(restrict(t["patron_activity"], "usr", ids)).withColumnRenamed(
         "usr", "patronid"
     )
