@@ -168,6 +168,7 @@ class Template:
         self.name, self.words = name, words
         #: Runs of words that have to stand in the text as they are.
         self.naming = [[terms[w] for w in run] for run in naming]
+        self.naming_terms = {term for run in self.naming for term in run}
         self.least, self.room = int(np.ceil(coverage * len(words))), len(words) + len(words) // 4
         #: How often each term occurs; the last place is for words of no notice.
         self.counts = np.bincount([terms[w] for w in words], minlength=len(terms) + 1)
@@ -252,7 +253,9 @@ class Scanner:
         ids = np.fromiter(map(self.terms.get, words, repeat(len(self.terms))), np.int64, len(words))
         places = np.flatnonzero(ids < len(self.terms))
         found = [(end - start, 1.0, name, start, end) for name, start, end in declared(text or "")]
-        for template in self.templates:
+        present = set(ids[places].tolist())
+        # Few texts have the naming words at all; that is cheaper to see than where they stand.
+        for template in (t for t in self.templates if t.naming_terms <= present):
             for matched, start, end in template.find(words, ids, places):
                 found.append((matched, matched / len(template.words), template.name, start, end))
         kept, taken = [], bytearray(len(words))
