@@ -72,8 +72,8 @@ def candidate_spans(text: Column) -> Column:
 
 def cue(before: Column) -> Column:
     """What announces a span: a word ending in a sign such as ``:``, else the last two words."""
-    signed = F.regexp_extract(before, r"(\S+[:=#])\s*$", 1)
-    words = F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s+$", 1)
+    signed = F.regexp_extract(before, r"(?<!\S)(\S++)(?<=[:=#])\s*+\z", 1)
+    words = F.regexp_extract(before, r"(?<!\S)(\S++\s++\S++)\s++\z", 1)
     return F.lower(F.regexp_replace(F.when(signed != "", signed).otherwise(words), r"\s+", " "))
 
 
@@ -99,13 +99,15 @@ def confident_cues(rows: DataFrame, rounds: int = 3, confidence: float = 0.8, su
 
 
 def find_personal_data(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``known`` and ``learned`` spans; other columns stay."""
-    text, row, kept = F.coalesce("text", F.lit("")), free_name(texts, "row"), [c for c in texts.columns if c != "text"]
-    found = texts.withColumn("known", known_spans(text)).withColumn("candidates", candidate_spans(text))
-    found = found.withColumn("candidates", S.outside(F.col("candidates"), F.col("known"))).drop("text")
+    """Replace ``text``, and columns of these names, by ``known`` and ``learned`` spans; other columns stay."""
+    texts = texts.drop("known", "learned")
+    text, row, maybe = F.coalesce("text", F.lit("")), free_name(texts, "row"), free_name(texts, "candidates")
+    kept = [c for c in texts.columns if c != "text"]
+    found = texts.withColumn("known", known_spans(text)).withColumn(maybe, candidate_spans(text))
+    found = found.withColumn(maybe, S.outside(F.col(maybe), F.col("known"))).drop("text")
     found = pinned(found.withColumn(row, F.monotonically_increasing_id()))
-    candidates = found.select(row, F.explode("candidates").alias("span")).withColumn("cue", cue(F.col("span.before")))
-    learned = candidates.join(confident_cues(found), "cue", "left_semi").groupBy(row).agg(F.collect_list("span").alias("learned"))
+    candidates = found.select(row, F.explode(maybe).alias("span")).withColumn("cue", cue(F.col("span.before")))
+    learned = candidates.join(confident_cues(found.select("known", F.col(maybe).alias("candidates"))), "cue", "left_semi").groupBy(row).agg(F.collect_list("span").alias("learned"))
     return found.join(learned, row, "left").select(*kept, "known", F.coalesce("learned", F.array().cast(S.SPAN)).alias("learned"))
 
 

@@ -3,8 +3,8 @@
 Assignments such as ``password=...``, access keys and long hexadecimal strings
 are found by their form. Documentation is full of such strings that are no
 secret, but those are copied: the hash of every value is counted over the
-different repositories and owners that hold it. A value that few owners hold
-looks live, one that many hold is an example. The same count tells live keys
+different repositories and owners that hold it. A value that few of both hold looks live,
+one that many owners hold, or many repositories of one owner, is an example. The same count tells live keys
 among long mixed words that no keyword announces. Everything is SQL expressions
 and joins; counts build up per task first, so a value that a third of all rows
 hold does not gather in one place.
@@ -60,20 +60,25 @@ def ownership(found: DataFrame) -> DataFrame:
     return by_owner.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count("owner").alias("owners"))
 
 
-def find_secrets(texts: DataFrame, repository: str, owner: str, live_owners: int = 2) -> DataFrame:
+def find_secrets(texts: DataFrame, repository: str, owner: str, live_owners: int = 2, live_repositories: int = 20) -> DataFrame:
     """Replace ``text`` by ``known`` and ``learned`` spans, ``n_live`` and ``n_example``.
 
-    A secret held by up to ``live_owners`` owners looks live. Only live-looking
-    candidates become ``learned`` spans. The counts are of known spans.
+    A secret held by up to ``live_owners`` owners in up to ``live_repositories``
+    repositories looks live. Only live-looking candidates become ``learned``
+    spans. The counts are of known spans. Input columns of these four names are
+    replaced too.
     """
-    text, row, kept = F.coalesce("text", F.lit("")), free_name(texts, "row"), [c for c in texts.columns if c != "text"]
-    found = texts.withColumn("known", known_spans(text)).withColumn("candidates", candidate_spans(text))
-    found = found.withColumn("candidates", S.outside(F.col("candidates"), F.col("known"))).drop("text")
+    texts = texts.drop("known", "learned", "n_live", "n_example")
+    text, row, maybe = F.coalesce("text", F.lit("")), free_name(texts, "row"), free_name(texts, "candidates")
+    kept = [c for c in texts.columns if c != "text"]
+    found = texts.withColumn("known", known_spans(text)).withColumn(maybe, candidate_spans(text))
+    found = found.withColumn(maybe, S.outside(F.col(maybe), F.col("known"))).drop("text")
     found = pinned(found.withColumn(row, F.monotonically_increasing_id()))
     spans = found.select(
-        row, F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode(F.concat("known", "candidates")).alias("span")
+        row, F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode(F.concat("known", maybe)).alias("span")
     ).withColumn("secret", secret_of(F.col("span")))
-    judged = spans.join(ownership(spans), "secret").withColumn("live", F.col("owners") <= live_owners)
+    few = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
+    judged = spans.join(ownership(spans), "secret").withColumn("live", few)
     learned = F.col("span.kind") == LEARNED
     judged = judged.groupBy(row).agg(
         F.collect_list(F.when(learned & F.col("live"), F.col("span"))).alias("learned"),
