@@ -5,6 +5,10 @@ takes the documents through ``STAGES`` in order. Every stage works on all that
 the one before it kept, and its result is written as Parquet under the shared
 checkpoint folder before the next one starts, so a lost executor costs no more
 than the tasks it ran.
+
+Documents whose text is null or has no letter go in the first stage. Of repeated
+rows, one stays. Nulls in other columns and extra columns pass through as they
+are. An empty table gives an empty result.
 """
 
 from __future__ import annotations
