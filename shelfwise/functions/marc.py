@@ -3,11 +3,15 @@
 Spark's ``xpath`` functions throw on the first malformed record and parse the
 document once per call, and ``from_xml`` accepts trailing junk and drops
 prefixed elements. So each record is parsed exactly once, by the standard
-library's expat parser inside an Arrow-batched pandas UDF, into a validity flag
+library's expat parser inside an Arrow UDF, into a validity flag
 and the long form of its data fields: parallel arrays of tag, subfield code
 and decoded text in document order. Everything after that - picking subfields,
 cleaning, fallbacks, rendering - is built-in Spark expressions.
 
+Spark may copy a deterministic UDF into a filter on its result, and then parses
+every record again for the rows that pass, with a second set of Python workers.
+``parse_marc`` is marked non-deterministic so that it stays where it is called.
+
 A record is well formed when it is one XML document whose single root element
 is ``record`` (default MARC namespace or any declared prefix); whitespace,
 comments and processing instructions may follow the root, nothing else.
@@ -18,10 +22,11 @@ from __future__ import annotations
 import re
 from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 MARC_NS = "http://www.loc.gov/MARC21/slim"
 
@@ -35,6 +40,9 @@ PARSED_MARC = T.StructType(
     ]
 )
 
+#: Records whose fields are Python objects at one time; the rest of a batch is in Arrow's compact form.
+RECORDS_AT_ONCE = 500
+
 _ROOT_END = re.compile(r"</(?:[\w.-]+:)?record\s*>")
 
 
@@ -86,11 +94,18 @@ def _parse_one(text: str | None) -> tuple[bool, str | None, list, list, list]:
     return True, None, tags, codes, values
 
 
-@F.pandas_udf(PARSED_MARC)
-def parse_marc(marc: pd.Series) -> pd.DataFrame:
-    """Parse each MARCXML record once; see the module docstring."""
-    rows = [_parse_one(m) for m in marc]
-    return pd.DataFrame(rows, columns=[f.name for f in PARSED_MARC.fields])
+def parse_records(marc: pa.Array) -> pa.Array:
+    """One ``PARSED_MARC`` struct per record."""
+    kind = to_arrow_type(PARSED_MARC)
+    parts = [pa.array([], kind)]
+    for start in range(0, len(marc), RECORDS_AT_ONCE):
+        columns = zip(*map(_parse_one, marc.slice(start, RECORDS_AT_ONCE).to_pylist()))
+        parts.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)))
+    return pa.concat_arrays(parts)
+
+
+#: Parse each MARCXML record once; see the module docstring.
+parse_marc = F.arrow_udf(parse_records, PARSED_MARC).asNondeterministic()
 
 
 def subfields(parsed: Column) -> Column:

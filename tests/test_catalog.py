@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.marc import RECORDS_AT_ONCE, parse_records
 from shelfwise.functions.text import normalize_heading, render_list
 from shelfwise.operators import catalog
 from shelfwise.plans import jobs
@@ -207,3 +209,17 @@ def test_heading_key_laws(spark):
             assert len(keys) == 1, (base, keys)
 
     check()
+
+
+@pytest.mark.parametrize("mined", [catalog.bib_publishers, catalog.marc_quarantine])
+def test_records_are_parsed_once(spark, mined, capsys):
+    bib = spark.createDataFrame([(1, "<record/>")], "id long, marc string")
+    mined(bib).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
+def test_more_records_than_are_parsed_at_once():
+    records = [_record(_field("024", ("a", n))) if n % 3 else None for n in range(2 * RECORDS_AT_ONCE + 1)]
+    found = parse_records(pa.array(records)).to_pylist()
+    assert [r["values"] for r in found] == [[str(n)] if n % 3 else None for n in range(len(records))]
+    assert len(parse_records(pa.array([], pa.string()))) == 0
