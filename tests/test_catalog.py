@@ -211,7 +211,7 @@ def test_heading_key_laws(spark):
     check()
 
 
-@pytest.mark.parametrize("mined", [catalog.bib_publishers, catalog.marc_quarantine])
+@pytest.mark.parametrize("mined", [catalog.bib_publishers, catalog.bib_upcs, catalog.marc_quarantine])
 def test_records_are_parsed_once(spark, mined, capsys):
     bib = spark.createDataFrame([(1, "<record/>")], "id long, marc string")
     mined(bib).explain()
