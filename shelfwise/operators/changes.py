@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.scope import in_scope
+from shelfwise.operators.scope import carried, in_scope
 from shelfwise.functions.times import ts_lit
 from shelfwise.session import written
 
@@ -73,11 +73,12 @@ def open_holds(hold: DataFrame, as_of: datetime) -> DataFrame:
 def changed_bibs(bib: DataFrame, volume: DataFrame, scope: DataFrame, since: datetime) -> DataFrame:
     """Bib ids with a live volume owned in scope where the bib or that volume
     was edited after ``since``. The bib's own deleted flag is not tested."""
-    vols = in_scope(live_volumes(volume), "owning_lib", scope).select("record", "edit_date")
-    edited_vols = vols.filter(_after("edit_date", since)).select(F.col("record").alias("id"))
+    more = carried(scope)
+    vols = in_scope(live_volumes(volume), "owning_lib", scope).select(F.col("record").alias("id"), "edit_date", *more)
+    edited_vols = vols.filter(_after("edit_date", since)).select("id", *more)
     by_volume = edited_vols.join(bib.select("id"), "id", "left_semi")
     edited = bib.filter(_after("edit_date", since)).select("id")
-    by_bib = edited.join(vols.select("record"), edited.id == vols.record, "left_semi")
+    by_bib = vols.select("id", *more).join(edited, "id", "left_semi")
     return by_volume.unionByName(by_bib).distinct()
 
 
@@ -86,8 +87,9 @@ def changed_items(
 ) -> DataFrame:
     """Ids of live copies on live volumes owned in scope where the copy or the
     volume was edited after ``since``. The copy's circ_lib plays no part."""
+    more = carried(scope)
     vols = in_scope(live_volumes(volume), "owning_lib", scope).select(
-        F.col("id").alias("__vol"), F.col("edit_date").alias("__vol_edit")
+        F.col("id").alias("__vol"), F.col("edit_date").alias("__vol_edit"), *more
     )
     copies = asset_copy.filter(F.col("deleted") == F.lit(False)).select(
         "id", "call_number", "edit_date"
@@ -100,7 +102,7 @@ def changed_items(
     by_volume = copies.filter(_not_after("edit_date", since)).join(
         vols.filter(_after("__vol_edit", since)), F.col("call_number") == F.col("__vol"), "inner"
     )
-    return by_copy.select("id").unionByName(by_volume.select("id"))
+    return by_copy.select("id", *more).unionByName(by_volume.select("id", *more))
 
 
 def years_before(ts: datetime, years: int) -> datetime:
@@ -119,13 +121,13 @@ def loan_cutoff(since: datetime, as_of: datetime, forced_full: bool) -> datetime
 def scope_copies(asset_copy: DataFrame, volume: DataFrame, scope: DataFrame) -> DataFrame:
     """Live copies whose volume is owned in scope (the owner decides, not circ_lib)."""
     vols = in_scope(live_volumes(volume), "owning_lib", scope).select(
-        F.col("id").alias("__vol"), "record"
+        F.col("id").alias("__vol"), "record", *carried(scope)
     )
     copies = asset_copy.filter(F.col("deleted") == F.lit(False)).select(
         F.col("id").alias("copy_id"), "barcode", "call_number"
     )
     return copies.join(vols, copies.call_number == vols["__vol"], "inner").select(
-        "copy_id", "barcode", F.col("record").alias("bibid")
+        "copy_id", "barcode", F.col("record").alias("bibid"), *carried(scope)
     )
 
 
@@ -137,7 +139,7 @@ def new_loan_rows(
     recent = loan.filter(_after("xact_start", since))
     copies = scope_copies(asset_copy, volume, scope)
     joined = recent.join(copies, recent.target_copy == copies.copy_id, "inner")
-    return joined.dropDuplicates(["id"])
+    return joined.dropDuplicates(["id", *carried(scope)])
 
 
 def changed_loan_rows(
@@ -167,13 +169,13 @@ def new_loans(
 def changed_patrons(patron: DataFrame, scope: DataFrame, since: datetime) -> DataFrame:
     """Undeleted patrons with home_ou in scope updated after ``since``."""
     live = patron.filter((F.col("deleted") == F.lit(False)) & _after("last_update_time", since))
-    return in_scope(live, "home_ou", scope).select("id")
+    return in_scope(live, "home_ou", scope).select("id", *carried(scope))
 
 
 def new_holds(hold: DataFrame, scope: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
     """Ids of holds open at ``as_of``, requested after ``since``, picked up in scope."""
     recent = open_holds(hold, as_of).filter(_after("request_time", since))
-    return in_scope(recent, "pickup_lib", scope).select("id")
+    return in_scope(recent, "pickup_lib", scope).select("id", *carried(scope))
 
 
 def deleted_items_since(

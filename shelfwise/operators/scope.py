@@ -133,10 +133,16 @@ def scope_key(scope: DataFrame, prefix: str) -> DataFrame:
     return scope.agg(F.concat(F.lit(prefix + "_"), joined).alias("scope_key"))
 
 
+def carried(scope: DataFrame) -> list[str]:
+    """Columns of a scope besides the unit id; a selection carries them, one row per id and value."""
+    return [name for name in scope.columns if name != "id"]
+
+
 def in_scope(df: DataFrame, column: str, scope: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is a unit of ``scope``."""
-    units = scope.select(F.col("id").alias("__scope_id"))
-    return df.join(units, df[column] == units["__scope_id"], "left_semi")
+    """Rows of ``df`` whose ``column`` is a unit of ``scope``, with what ``scope`` says of the unit."""
+    more = carried(scope)
+    units = scope.select(F.col("id").alias("__scope_id"), *more)
+    return df.join(units, df[column] == units["__scope_id"], "inner" if more else "left_semi").drop("__scope_id")
 
 
 def branch_names(org_unit: DataFrame, id_col: str, name_col: str) -> DataFrame:

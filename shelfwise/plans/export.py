@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from shelfwise.plans.mined import MINED, MinedRecords, quarantined
 from shelfwise.plans.state import RunState
 from shelfwise.plans.usage import ITEM_USAGE, PATRON_USAGE, LoanUsage
 from shelfwise.plans.window import STATE_PREFIX, RunWindow
+from shelfwise.session import new_work_dir
 from shelfwise.sources import SOURCE_TABLES, sinks, stage_snapshot
 
 MANIFEST_SCHEMA = T.StructType(
@@ -120,35 +122,90 @@ def run_export(
     written; an exception from it (or from any write) stops the run before the
     watermark moves.
     """
-    spark = t["org_unit"].sparkSession
-    run_date = request.as_of.strftime("%Y-%m-%d")
     if MINED not in t:
         t = prepare_sources(t, request, out_root)
     scope = org_scope(t["org_unit"], request.names, request.descendants) if scope is None else scope
+    key, w = plan_window(request, state, scope)
+
+    def extract(entity: str) -> tuple[int, DataFrame]:
+        picked = extracts.selection(t, entity, w, scope)
+        return picked.count(), extracts.ENRICHERS[entity](t, picked, w)
+
+    return write_export(request, state, out_root, key, w, extract, entities, after_write)
+
+
+def plan_window(request: ExportRequest, state: RunState, scope: DataFrame) -> tuple[str, RunWindow]:
+    """The state key of a scope, and the window that its next run covers."""
     key = scope_key(scope, request.prefix).first()["scope_key"]
     job_type, since = state.plan(key, request.as_of, request.forced_full)
-    w = RunWindow(
+    return key, RunWindow(
         names=request.names, descendants=request.descendants, since=since, as_of=request.as_of,
         forced_full=request.forced_full, job_type=job_type,
     )
+
+
+def write_export(
+    request: ExportRequest,
+    state: RunState,
+    out_root: str,
+    key: str,
+    w: RunWindow,
+    extract: Callable[[str], tuple[int, DataFrame]],
+    entities: tuple[str, ...] = extracts.ENTITIES,
+    after_write: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Write the extracts of one scope, then the manifest, then the watermark; return the manifest.
+
+    ``extract`` gives the number of selected rows of an entity, and its rows.
+    """
+    spark = state.spark
+    run_date = request.as_of.strftime("%Y-%m-%d")
     rows = []
     for entity in entities:
-        folder = sinks.run_dir(out_root, request.prefix, job_type, entity, run_date)
+        folder = sinks.run_dir(out_root, request.prefix, w.job_type, entity, run_date)
         path = f"{folder}/seq={sinks.next_run_seq(spark, folder)}"
-        picked = extracts.selection(t, entity, w, scope)
-        selected = picked.count()
-        enriched = extracts.ENRICHERS[entity](t, picked, w)
+        selected, enriched = extract(entity)
         written = write_extract(enriched, entity, path, request.compress)
-        rows.append((entity, job_type, since, written, max(selected - written, 0), path))
+        rows.append((entity, w.job_type, w.since, written, max(selected - written, 0), path))
         if after_write is not None:
             after_write(entity)
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    folder = sinks.run_dir(out_root, request.prefix, job_type, "manifest", run_date)
+    folder = sinks.run_dir(out_root, request.prefix, w.job_type, "manifest", run_date)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/seq={sinks.next_run_seq(spark, folder)}")
     state.commit(key, request.as_of)
     return manifest
 
 
+class SharedExtracts:
+    """Extracts of all systems whose runs cover the same window.
+
+    Each is selected and enriched once for all these systems, when the first of
+    them asks for it, and stored by system, so that the source tables are not read
+    again for every system.
+    """
+
+    def __init__(self, t: Mapping[str, DataFrame], w: RunWindow, units: DataFrame):
+        self.t, self.w, self.units = t, w, units
+        self._made: dict[str, tuple[dict[int, int], DataFrame]] = {}
+        self._making = {entity: Lock() for entity in extracts.ENTITIES}
+
+    def of(self, system: int, entity: str) -> tuple[int, DataFrame]:
+        """The number of rows selected for a system, and its rows."""
+        with self._making[entity]:
+            if entity not in self._made:
+                self._made[entity] = self._make(entity)
+        selected, rows = self._made[entity]
+        return selected.get(system, 0), rows.filter(F.col("system_id") == system).drop("system_id")
+
+    def _make(self, entity: str) -> tuple[dict[int, int], DataFrame]:
+        picked = extracts.selection(self.t, entity, self.w, self.units)
+        selected = {row.system_id: row["count"] for row in picked.groupBy("system_id").count().collect()}
+        rows = extracts.rows_by_system(self.t, entity, picked, self.w)
+        path = f"{new_work_dir(rows.sparkSession, 'systems')}/{entity}"
+        rows.write.partitionBy("system_id").parquet(path)
+        return selected, rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class SystemsFailed(RuntimeError):
     """Some systems' exports failed; ``causes`` maps their ids to the errors."""
 
@@ -157,9 +214,14 @@ class SystemsFailed(RuntimeError):
         self.causes = causes
 
 
+def system_units(org_unit: DataFrame) -> DataFrame:
+    """``(id, system_id)`` of every unit that is in a library system."""
+    return org_system(org_unit).filter(F.col("system_id").isNotNull()).distinct()
+
+
 def system_scopes(org_unit: DataFrame) -> dict[int, DataFrame]:
     """The unit ids of every library system, by system id."""
-    units = org_system(org_unit).filter(F.col("system_id").isNotNull())
+    units = system_units(org_unit)
     systems = [row.system_id for row in units.select("system_id").distinct().orderBy("system_id").collect()]
     return {system: units.filter(F.col("system_id") == system).select("id") for system in systems}
 
@@ -178,17 +240,26 @@ def export_systems(
     that fails keeps its old watermark and does not stop the others; the errors
     are raised together at the end. ``at_once`` systems run side by side, so that
     the cluster has work while a small one plans its next step. The sources are
-    opened, checked and mined once for all of them.
+    opened, checked and mined once for all of them, and systems whose runs cover the
+    same window share the work of each extract.
     """
     t = prepare_sources(t, request, out_root)
+    planned = {system: plan_window(request, state, scope) for system, scope in system_scopes(t["org_unit"]).items()}
+    together: dict[RunWindow, list[int]] = {}
+    for system, (_, w) in planned.items():
+        together.setdefault(w, []).append(system)
+    units = system_units(t["org_unit"])
+    shared = {w: SharedExtracts(t, w, units.filter(F.col("system_id").isin(systems))) for w, systems in together.items()}
 
-    def export(system: int, scope: DataFrame) -> DataFrame:
-        written = (lambda entity: after_write(system, entity)) if after_write else None
-        manifest = run_export(t, request, state, f"{out_root}/system={system}", after_write=written, scope=scope)
+    def export(system: int) -> DataFrame:
+        key, w = planned[system]
+        done = (lambda entity: after_write(system, entity)) if after_write else None
+        extract = lambda entity: shared[w].of(system, entity)
+        manifest = write_export(request, state, f"{out_root}/system={system}", key, w, extract, after_write=done)
         return manifest.select(F.lit(system).alias("system_id"), "*")
 
     with ThreadPoolExecutor(at_once) as pool:
-        runs = {system: pool.submit(export, system, scope) for system, scope in system_scopes(t["org_unit"]).items()}
+        runs = {system: pool.submit(export, system) for system in planned}
     causes = {system: run.exception() for system, run in runs.items() if run.exception()}
     if causes:
         raise SystemsFailed(causes)

@@ -300,6 +300,14 @@ def selection(t: Mapping[str, DataFrame], entity: str, w: RunWindow, scope: Data
     return pin(SELECTORS[entity](t, scope, w))
 
 
+def rows_by_system(t: Mapping[str, DataFrame], entity: str, picked: DataFrame, w: RunWindow) -> DataFrame:
+    """Rows of a selection made for several systems, with ``system_id``; a row that two systems share comes twice."""
+    if entity == "circs":
+        return circs_rows(t, picked, w, more=("system_id",))
+    systems = picked.select(F.col("id").alias(ORDER), "system_id").distinct()
+    return ENRICHERS[entity](t, picked, w).join(systems, ORDER)
+
+
 def extract(t: Mapping[str, DataFrame], entity: str, w: RunWindow, scope: DataFrame | None = None) -> DataFrame:
     """One extract with its ``__order`` key, for the run's scope and window."""
     return ENRICHERS[entity](t, selection(t, entity, w, scope), w)
