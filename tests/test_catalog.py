@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pandas as pd
 import pyarrow as pa
@@ -223,3 +224,16 @@ def test_more_records_than_are_parsed_at_once():
     found = parse_records(pa.array(records)).to_pylist()
     assert [r["values"] for r in found] == [[str(n)] if n % 3 else None for n in range(len(records))]
     assert len(parse_records(pa.array([], pa.string()))) == 0
+
+
+def test_memory_of_the_parser_does_not_grow_with_the_batch():
+    def peak(count: int) -> int:
+        records = pa.array([_record(_field("024", ("a", n))) for n in range(count)])
+        tracemalloc.start()
+        parse_records(records)
+        try:
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(8 * RECORDS_AT_ONCE) < 2 * peak(RECORDS_AT_ONCE)
