@@ -51,27 +51,31 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def verified_components(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, component) over the links that ``alike`` confirms between ids with a common key.
+    """(node, component) over the links that ``alike`` confirms between ids that meet.
 
-    ``members`` has key and id. ``alike`` gets pairs (a, b) and returns those that
-    are links. First the smallest id of each key meets all others, which is all
-    that a group of copies needs. Where ids of a key are still in different
-    components, more and more of them meet all others, until every two are
+    ``members`` has id, key and meets: an id meets the ids whose key is its
+    ``meets``, and they meet it. ``alike`` gets pairs (a, b) and returns those that
+    are links. First the smallest id of each key meets all its partners, which is
+    all that a group of copies needs. Where partners are still in different
+    components, more and more ids meet all of theirs, until every two are
     compared or in one component.
     """
     named = members.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
-    left, heads = members.select("key", "id", F.col("id").alias("component")), 0
+    left, heads = members.select("key", "meets", "id", F.col("id").alias("component")), 0
     while True:
         sizes = left.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        drawn = F.pmod(F.xxhash64("id", "key"), F.lit(1 << 20)) * F.col("size") < F.lit(heads << 20)
-        marked = left.join(sizes.where("low < high"), "key").withColumn("head", (F.col("id") == F.col("first")) | drawn)
-        marked = pinned(marked.select("key", "id", "component", "head"))
+        partners = sizes.select(F.col("key").alias("meets"), "low", "high")
+        # The same ids lead wherever they can, so that few different pairs arise.
+        drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("size") < F.lit(heads << 20)
+        apart = left.join(partners, "meets").where("component != low OR component != high").drop("low", "high")
+        marked = apart.join(sizes.select("key", "first", "size"), "key").withColumn("head", (F.col("id") == F.col("first")) | drawn)
+        marked = pinned(marked.select("key", "meets", "id", "component", "head"))
         if marked.isEmpty():
             return named
-        leading = marked.where("head").select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
+        leading = marked.where("head").select(F.col("meets").alias("key"), F.col("id").alias("a"), F.col("component").alias("component_a"))
         pairs = leading.join(marked, "key").where("component != component_a AND (NOT head OR a < id)")
         pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         # A component's star of links stands for all links found in it so far.
         named = components(named.select(F.col("component").alias("a"), F.col("node").alias("b")).union(alike(pairs)))
-        rest = marked.where("NOT head").select("id", "key").join(named.withColumnRenamed("node", "id"), "id", "left")
-        left, heads = rest.select("key", "id", F.coalesce("component", "id").alias("component")), 8 * max(heads, 1)
+        rest = marked.where("NOT head").select("id", "key", "meets").join(named.withColumnRenamed("node", "id"), "id", "left")
+        left, heads = rest.select("key", "meets", "id", F.coalesce("component", "id").alias("component")), 8 * max(heads, 1)

@@ -4,16 +4,12 @@ Two documents link when their sets of word runs have a Jaccard similarity of
 ``SIMILARITY`` or more, and links lead to components. No link is lost: pairs are
 found by the pigeonhole principle and then compared in full.
 
-Sets of like size can only link if they differ in few runs, so sets are dealt
-into bands by size. In a band, all possible runs are hashed into segments. Sets
-that may differ in ``d`` runs agree on all but ``d`` segments, so both hold an
-equal subset among the first ``d + 1`` of any order that depends on the subsets
-alone. The order is by cost: subsets with a run that is rare in the corpus come
-first, so common passages and empty segments are only used where a set has
-little else. Small sets, which may differ in one run, are one segment; they are
-indexed whole and with every single run left out (their one-deletion
-neighbourhood). A set that may link to larger ones of the next band is indexed
-there too.
+All runs are put in one order, the rarest in the corpus first. Linked sets share
+so many runs that the first one they have in common must come early in both: how
+early depends on their sizes. So a set is indexed by its first runs, each with the
+largest partner it can lead to, and two sets meet where both runs reach the size of
+the other. Edited copies of one text that are too far apart to link have enough runs
+of their own to fill these places, however many copies there are, and do not meet.
 
 How common a run is comes from counts in ``CELLS`` cells over all documents; they
 only decide the order, never what is found.
@@ -35,7 +31,6 @@ empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,69 +49,44 @@ RUN = 5
 #: The least similarity of a link, as a fraction.
 SIMILARITY = (4, 5)
 #: Cells in which runs are counted.
-CELLS = 1 << 16
-#: Odd multipliers that turn words into runs, and runs into subsets.
-MIXERS = (0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
+CELLS = 1 << 18
+#: Classes of set sizes for each factor of e.
+CLASSES = 24
+#: Odd multiplier that turns words into runs.
+MIXER = 0xD6E8FEB86659FD93
 
 
 def word_runs(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of the different runs of ``RUN`` words."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    runs = np.sort(run_hashes(hashes, min(RUN, len(words)), MIXERS[0])) if words else hashes
+    runs = np.sort(run_hashes(hashes, min(RUN, len(words)), MIXER)) if words else hashes
     return runs[np.diff(runs, prepend=~runs[:1]) != 0]
 
 
-def differing(a: int, b: int) -> int:
-    """Runs in which linked sets of these sizes can differ at most."""
+def subsets(runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The rarest runs of a set, in order, by which it is indexed; sets that link share one."""
     part, whole = SIMILARITY
-    return (whole - part) * (a + b) // (whole + part)
-
+    wanted = len(runs) * (whole - part) // whole + 1 if len(runs) else 0
+    return runs[np.lexsort((runs, costs[runs % np.uint64(CELLS)]))[:wanted]].view(np.int64)
 
-@lru_cache
-def band(number: int) -> tuple[int, int]:
-    """Smallest and largest size in a band."""
-    if not number:
-        high = 1
-        while differing(high + 1, high + 1) <= 1:
-            high += 1
-        return 1, high
-    low = band(number - 1)[1] + 1
-    return low, low * 8 // 5
 
+def meetings(ranked: DataFrame) -> DataFrame:
+    """id, key and meets for every place where a set may meet others; ``ranked`` has id, size, run and its rank.
 
-def bands_of(size: int) -> Iterator[tuple[int, int]]:
-    """The bands in which a set is indexed, each with the size of its largest partner there."""
+    Sets of like size form a class. A key names a run, the own class and that of
+    the partners, so ``meets`` is the key of the partners.
+    """
     part, whole = SIMILARITY
-    number, largest = 0, size * whole // part
-    while band(number)[0] <= largest:
-        if size <= band(number)[1]:
-            yield number, min(largest, band(number)[1])
-        number += 1
-
-
-def subsets(runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Hashes of the subsets by which a set (sorted) is indexed."""
-    found = []
-    mixed = (runs ^ (runs >> np.uint64(31))) * np.uint64(MIXERS[1])
-    mixed ^= mixed >> np.uint64(33)
-    for number, partner in bands_of(len(runs)):
-        if not number:
-            whole = mixed.sum(dtype=np.uint64)
-            found.append(np.append(whole - mixed, whole))
-            continue
-        segments = band(number)[1] // 2 + 4
-        segment = ((runs >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
-        content = np.add.reduceat(mixed, starts)
-        cost = np.minimum.reduceat(costs[runs % np.uint64(CELLS)], starts)
-        wanted = differing(len(runs), partner) + 1
-        keys = (content + segment[starts] * np.uint64(MIXERS[0]) + np.uint64(number)) * np.uint64(MIXERS[1])
-        found.append(keys[np.lexsort((keys, cost))[:wanted]])
-        if wanted > len(starts):  # empty segments are the most common of all and come last
-            empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), segment)[: wanted - len(starts)]
-            found.append((empty * np.uint64(MIXERS[0]) + np.uint64(number)) * np.uint64(MIXERS[1]))
-    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+    together = Window.partitionBy("run")
+    like = lambda size: F.floor(F.log(size) * CLASSES)
+    smallest = F.expr(f"({part} * size + {whole - 1}) div {whole}")
+    largest = F.expr(f"({whole} * size - {whole + part} * rank) div {part}")
+    shared = ranked.withColumn("low", F.min("id").over(together)).withColumn("high", F.max("id").over(together)).where("low < high")
+    classed = shared.withColumn("own", like(F.col("size"))).withColumn("classes", F.collect_set("own").over(together))
+    partners = F.filter("classes", lambda other: other.between(like(smallest), like(largest)))
+    classed = classed.withColumn("other", F.explode(partners))
+    return classed.select("id", F.xxhash64("run", "own", "other").alias("key"), F.xxhash64("run", "other", "own").alias("meets"))
 
 
 def odd_cells(runs: np.ndarray) -> np.ndarray:
@@ -137,7 +107,7 @@ def differing_bits(a, b) -> F.Column:
 
 def described(docs: DataFrame) -> DataFrame:
     """doc_id, size, digest and sketch of each document's set, and one row per task with its ``counts`` of runs."""
-    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("n_shingles long, runs_key binary, odd array<long>, counts array<long>")])
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("n_shingles long, runs_key binary, odd array<long>, counts array<int>")])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +126,12 @@ def described(docs: DataFrame) -> DataFrame:
 
 
 def run_costs(counts: DataFrame) -> np.ndarray:
-    """How common the runs of each cell are, in eighths of a power of two."""
+    """How common the runs of each cell are, in 256ths of a power of two."""
     totals = np.zeros(CELLS)
     summed = counts.select(F.posexplode("counts").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n"))
-    for row in summed.collect():  # one row per cell
-        totals[row.cell] = row.n
-    return (8 * np.log2(totals + 1)).astype(np.uint16)
+    found = summed.toArrow()  # one row per cell
+    totals[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return (256 * np.log2(totals + 1)).astype(np.uint16)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -172,11 +142,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     originals = pinned(sets.where("n_shingles > 0").groupBy("runs_key", "n_shingles", "odd").agg(F.min("doc_id").alias("id")))
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
-    compute = lambda values: [[subsets(word_runs(t), costs) for t in values]]
-    indexed = add_columns(texts, ["text"], "keys array<long>", compute, drop=["text"]).join(originals, "id", "left_semi")
-    together = Window.partitionBy("key")
-    keyed = indexed.select("id", F.explode("keys").alias("key"))
-    shared = keyed.withColumn("low", F.min("id").over(together)).withColumn("high", F.max("id").over(together)).where("low < high")
+    def rarest(values: list) -> list:
+        sets = [word_runs(t) for t in values]
+        return [list(map(len, sets)), [subsets(s, costs) for s in sets]]
+
+    indexed = add_columns(texts, ["text"], "size int, runs array<long>", rarest, drop=["text"]).join(originals, "id", "left_semi")
+    ranked = indexed.select("id", "size", F.posexplode("runs").alias("rank", "run"))
 
     part, whole = SIMILARITY
     sketch = lambda side: originals.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("odd").alias(f"odd_{side}"))
@@ -195,7 +166,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         side = lambda name: runs.select(F.col("id").alias(name), F.col("runs").alias(f"runs_{name}"))
         return close.join(side("a"), "a").join(side("b"), "b").where(whole * both >= part * either).select("a", "b")
 
-    groups = verified_components(pinned(shared.select("key", "id")), alike).withColumnRenamed("node", "id")
+    groups = verified_components(pinned(meetings(ranked)), alike).withColumnRenamed("node", "id")
     named = originals.join(groups, "id", "left").select("runs_key", F.coalesce("component", "id").alias("component_id"))
     return sets.join(named, "runs_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

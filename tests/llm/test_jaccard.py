@@ -85,6 +85,31 @@ def test_equals_a_comparison_of_all_pairs(spark, words):
     assert groups(spark, docs) == expected(docs)
 
 
+def test_copies_too_far_apart_to_link_are_not_compared_in_pairs(spark, monkeypatch):
+    """Copies of one text, made up for the test, with a fifth of the runs changed in each."""
+    chance = random.Random(3)
+    base, compared = [f"w{k}" for k in range(150)], []
+    verified = jaccard.verified_components
+
+    def counting(members, alike):
+        def counted(pairs):
+            compared.append(pairs.count())
+            return alike(pairs)
+
+        return verified(members, counted)
+
+    monkeypatch.setattr(jaccard, "verified_components", counting)
+    texts = []
+    for number in range(300):
+        copy = list(base)
+        for place in chance.sample(range(5, 145, 5), 6):
+            copy[place] = f"own{number}"
+        texts.append(" ".join(copy))
+    docs = list(enumerate([*texts, texts[0] + " end"]))
+    assert groups(spark, docs) == expected(docs)
+    assert 0 < sum(compared) < len(docs)
+
+
 def test_repeated_and_missing_rows(spark):
     docs = [(7, "a b c d e f"), (7, "a b c d e f"), (9, "A b c d e f"), (None, "a b c d e f"), (None, None)]
     rows = spark.createDataFrame(docs, "doc_id long, text string")
